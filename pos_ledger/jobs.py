@@ -67,12 +67,6 @@ def parse_landing_job(spark: SparkSession, root: str) -> DataFrame:
     return parse_landing(_wh(spark, root).landing).select(*PARSED_COLUMNS)
 
 
-def enrich_landing(spark: SparkSession, root: str) -> DataFrame:
-    """Successful landing rows enriched with agent, location, customer and type (no validation)."""
-    wh = _wh(spark, root)
-    return enrich_ops.enrich(parse_landing(wh.landing), wh.agents, wh.geography, wh.customers, wh.txn_types)
-
-
 def classify_landing(spark: SparkSession, root: str) -> DataFrame:
     """One outcome per landing row, rejected rows with all their reasons."""
     return classify_ops.classified_view(classified_landing(_wh(spark, root)))
@@ -332,3 +326,222 @@ def task_retries(spark: SparkSession, root: str) -> DataFrame:
 
 def date_reruns(spark: SparkSession, root: str) -> DataFrame:
     return audit_log.date_reruns(_wh(spark, root).audit)
+
+
+# ---- loads and table lifecycle (these write under a fresh run folder) -----
+
+
+def _layout(spark: SparkSession, job: str):
+    from pos_ledger.sources.workspace import TableLayout, ensure_checkpoint_dir, new_run_folder
+
+    ensure_checkpoint_dir(spark)
+    return TableLayout(new_run_folder(spark, job))
+
+
+def _seed_fact(wh: Warehouse, layout) -> None:
+    """Store the fact as earlier loads left it, as a new date-partitioned table."""
+    from pos_ledger.sources import sinks
+
+    sinks.write_fact(wh.fact, layout.fact, dynamic=False)
+
+
+def daily_load(spark: SparkSession, root: str) -> DataFrame:
+    """Load every landing date into the fact (validated, deduplicated, merged); return the fact."""
+    from pos_ledger.plans.daily_load import run_batch
+    from pos_ledger.sources import sinks
+
+    wh = _wh(spark, root)
+    layout = _layout(spark, "daily_load")
+    _seed_fact(wh, layout)
+    run_batch(spark, wh.landing, wh.dims, layout)
+    return sinks.read_fact(spark, layout.fact)
+
+
+def backfill_rerun(spark: SparkSession, root: str) -> DataFrame:
+    """Backfill all landing dates in one call, then rerun it; return the fact after the rerun."""
+    from pos_ledger.plans.daily_load import run_batch
+    from pos_ledger.sources import sinks
+
+    wh = _wh(spark, root)
+    layout = _layout(spark, "backfill_rerun")
+    _seed_fact(wh, layout)
+    run_batch(spark, wh.landing, wh.dims, layout)
+    run_batch(spark, wh.landing, wh.dims, layout)
+    return sinks.read_fact(spark, layout.fact)
+
+
+def reject_table(spark: SparkSession, root: str) -> DataFrame:
+    """Store every rejected landing row (raw text and reasons) per logical date; return the table."""
+    from pos_ledger.plans.daily_load import classify_batch, read_rejects, rejects_of
+    from pos_ledger.sources import sinks
+
+    wh = _wh(spark, root)
+    layout = _layout(spark, "reject_table")
+    days = sinks.partition_values(wh.landing, "logical_date")
+    sinks.replace_days(rejects_of(classify_batch(wh.landing, wh.dims)), layout.rejects, days)
+    return read_rejects(spark, layout)
+
+
+def enrich_landing(spark: SparkSession, root: str) -> DataFrame:
+    """Store the enriched successful landing rows as staging per logical date; return the table."""
+    from pos_ledger.schemas import FACT_COLUMNS, FACT_SCHEMA
+    from pos_ledger.sources import sinks
+
+    wh = _wh(spark, root)
+    layout = _layout(spark, "enrich_landing")
+    days = sinks.partition_values(wh.landing, "logical_date")
+    staged = enrich_ops.enrich(parse_landing(wh.landing), wh.agents, wh.geography, wh.customers, wh.txn_types)
+    sinks.replace_days(staged, layout.staging, days, sort_by=("terminal_id",))
+    return spark.read.schema(FACT_SCHEMA).parquet(layout.staging).select(*FACT_COLUMNS)
+
+
+def rebuild_fact_dates(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild every fact date the landing touches from the accepted rows alone."""
+    from pos_ledger.plans.daily_load import classify_batch, incoming_of
+    from pos_ledger.sources import sinks
+
+    wh = _wh(spark, root)
+    layout = _layout(spark, "rebuild_fact_dates")
+    _seed_fact(wh, layout)
+    sinks.rebuild_fact_dates(incoming_of(classify_batch(wh.landing, wh.dims)), layout.fact)
+    return sinks.read_fact(spark, layout.fact).select(*NARROW_FACT_COLUMNS)
+
+
+def append_fact_as_written(spark: SparkSession, root: str) -> DataFrame:
+    """Append the enriched successful rows to the fact as a plain insert (not idempotent)."""
+    from pos_ledger.sources import sinks
+
+    wh = _wh(spark, root)
+    layout = _layout(spark, "append_fact_as_written")
+    _seed_fact(wh, layout)
+    staged = enrich_ops.enrich(parse_landing(wh.landing), wh.agents, wh.geography, wh.customers, wh.txn_types)
+    sinks.append_fact(staged, layout.fact)
+    return sinks.read_fact(spark, layout.fact).select(*NARROW_FACT_COLUMNS)
+
+
+NARROW_FACT_COLUMNS = (
+    "transaction_id",
+    "transaction_timestamp",
+    "terminal_id",
+    "customer_phone",
+    "transaction_amount",
+    "fee_charged",
+    "agent_commission",
+    "transaction_date",
+    "logical_date",
+    "agent_id",
+    "tier_level",
+    "txn_type_id",
+)
+
+
+def aged_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Parameters: as_of 2026-08-15, months 12."""
+    from pos_ledger.operators.lifecycle import aged_rows as aged
+
+    return aged(_wh(spark, root).fact, RETENTION_AS_OF, RETENTION_MONTHS).select(
+        "transaction_id", "transaction_date", "terminal_id", "transaction_amount"
+    )
+
+
+def archive_fact(spark: SparkSession, root: str) -> DataFrame:
+    """Archive whole aged months (as_of 2026-08-01, 12 months), run twice; return the archive."""
+    from pos_ledger.operators.lifecycle import archive_months, read_archive
+
+    wh = _wh(spark, root)
+    layout = _layout(spark, "archive_fact")
+    _seed_fact(wh, layout)
+    for attempt in ("first", "rerun"):
+        archive_months(spark, layout.fact, layout.archive, layout.archive_log, ARCHIVE_AS_OF, RETENTION_MONTHS, attempt)
+    return read_archive(spark, layout.archive).select(
+        "transaction_id",
+        "transaction_timestamp",
+        "terminal_id",
+        "customer_phone",
+        "transaction_amount",
+        "fee_charged",
+        "agent_commission",
+        "transaction_date",
+        "agent_id",
+        "tier_level",
+        "txn_type_id",
+        "archive_month",
+    )
+
+
+def expire_landing(spark: SparkSession, root: str) -> DataFrame:
+    """Store landing and staging per day, expire days past 7 days (as_of 2026-07-31); count what stays."""
+    from pyspark.sql import functions as F
+
+    from pos_ledger.operators.lifecycle import expire_days
+    from pos_ledger.schemas import FACT_SCHEMA, LANDING_SCHEMA
+    from pos_ledger.sources import sinks
+
+    wh = _wh(spark, root)
+    layout = _layout(spark, "expire_landing")
+    days = sinks.partition_values(wh.landing, "logical_date")
+    sinks.replace_days(wh.landing, layout.landing, days)
+    staged = enrich_ops.enrich(parse_landing(wh.landing), wh.agents, wh.geography, wh.customers, wh.txn_types)
+    sinks.replace_days(staged, layout.staging, days)
+    expire_days(spark, layout.landing, LANDING_SCHEMA, LANDING_TTL_AS_OF, LANDING_TTL_DAYS)
+    expire_days(spark, layout.staging, FACT_SCHEMA, LANDING_TTL_AS_OF, LANDING_TTL_DAYS)
+    kept = spark.read.schema(LANDING_SCHEMA).parquet(layout.landing)
+    return kept.groupBy("logical_date").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def export_landing_files(spark: SparkSession, root: str) -> DataFrame:
+    """Write each landing day as three CSV files, twice; list the files with their row counts."""
+    from pos_ledger.sources.landing_files import write_landing
+
+    wh = _wh(spark, root)
+    layout = _layout(spark, "export_landing_files")
+    write_landing(wh.landing, f"{layout.root}/landing_files")
+    return write_landing(wh.landing, f"{layout.root}/landing_files")
+
+
+def publish_agent_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """Publish dim_agents as current copy and the 2026-08-01 snapshot (twice); return the snapshot."""
+    from pos_ledger.sources.dimensions import publish_dimension
+
+    wh = _wh(spark, root)
+    layout = _layout(spark, "publish_agent_snapshot")
+    publish_dimension(wh.agents, f"{layout.root}/published", "dim_agents", SNAPSHOT_DATE)
+    return publish_dimension(wh.agents, f"{layout.root}/published", "dim_agents", SNAPSHOT_DATE)
+
+
+def load_dimensions(spark: SparkSession, root: str) -> DataFrame:
+    """Load the four dimensions under their declared schemas, store them and their checks."""
+    from pyspark.sql import functions as F
+
+    from pos_ledger.schemas import DIMENSION_SCHEMAS
+    from pos_ledger.sources.dimensions import load_dimension
+    from pos_ledger.sources.tables import table_path
+
+    layout = _layout(spark, "load_dimensions")
+    loaded = {}
+    for name in DIMENSION_SCHEMAS:
+        df = load_dimension(spark, table_path(root, name), name)
+        df.write.mode("overwrite").parquet(layout.dimension(name))
+        loaded[name] = spark.read.parquet(layout.dimension(name))
+    checks = dimension_checks.check_dimensions(
+        loaded["dim_agents"], loaded["dim_customers"], loaded["dim_geography"], loaded["dim_txn_types"]
+    )
+    checks.coalesce(1).write.mode("overwrite").parquet(layout.dimension_checks)
+    stored = spark.read.parquet(layout.dimension_checks)
+    verdict = stored.groupBy("table_name").agg(F.sum("failures").alias("_f"))
+    counts = None
+    for name, df in loaded.items():
+        c = df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows")
+        counts = c if counts is None else counts.unionByName(c)
+    return counts.join(verdict, "table_name", "left").select(
+        "table_name", "rows", (F.coalesce(F.col("_f"), F.lit(0)) == 0).alias("passed")
+    )
+
+
+def refresh_views(spark: SparkSession, root: str) -> DataFrame:
+    """Register the business views over the stored tables; list them with their columns."""
+    from pos_ledger.plans.views import register_views, view_catalog
+
+    wh = _wh(spark, root)
+    names = register_views(spark, wh.fact, wh.dims, as_of=DORMANCY_AS_OF)
+    return view_catalog(spark, names)

@@ -170,3 +170,45 @@ def fact_with_dimensions(fact: DataFrame, agents, geography, customers) -> DataF
             "account_type",
         )
     )
+
+
+# Reference SQL (DuckDB). `_ENRICH_TEMPLATE` enriches parsed rows taken from
+# `{rows}` (a subquery with the parsed landing columns).
+_ENRICH_TEMPLATE = """
+SELECT p.txid AS transaction_id, p.created_at AS transaction_timestamp, a.agent_name, p.terminal_id,
+  g.location_cluster, g.state, p.customer_phone, coalesce(c.kyc_status, 'UNREGISTERED') AS kyc_status,
+  t.txn_name AS transaction_name, t.direction, p.amount AS transaction_amount, p.fee_charged,
+  CAST(p.fee_charged * 0.70 AS DECIMAL(18,4)) AS agent_commission,
+  CAST(p.created_at AS DATE) AS transaction_date, p.logical_date, a.agent_id, a.tier_level, p.txn_type_id
+FROM ({rows}) p
+LEFT JOIN (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY terminal_id ORDER BY agent_id) AS rn
+           FROM dim_agents WHERE terminal_id IS NOT NULL) WHERE rn = 1) a ON p.terminal_id = a.terminal_id
+LEFT JOIN dim_geography g ON a.geo_id = g.geo_id
+LEFT JOIN (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY customer_phone ORDER BY customer_id) AS rn
+           FROM dim_customers WHERE customer_phone IS NOT NULL) WHERE rn = 1) c ON p.customer_phone = c.customer_phone
+LEFT JOIN dim_txn_types t ON p.txn_type_id = t.txn_type_id
+"""
+
+
+def enrich_sql(rows: str) -> str:
+    return _ENRICH_TEMPLATE.format(rows=rows)
+
+
+def _successful_parsed_sql() -> str:
+    from pos_ledger.operators.parse import PARSED_LANDING_SQL
+
+    return f"SELECT * FROM ({PARSED_LANDING_SQL}) WHERE status = 'SUCCESS'"
+
+
+ENRICH_LANDING_SQL = enrich_sql(_successful_parsed_sql())
+
+FACT_WITH_DIMENSIONS_SQL = """
+SELECT f.transaction_id, f.transaction_date, f.terminal_id, f.customer_phone, f.transaction_amount,
+  a.business_name, a.geo_id, g.lga, g.region, c.account_type
+FROM fact_txn f
+LEFT JOIN (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY terminal_id ORDER BY agent_id) AS rn
+           FROM dim_agents WHERE terminal_id IS NOT NULL) WHERE rn = 1) a ON f.terminal_id = a.terminal_id
+LEFT JOIN dim_geography g ON a.geo_id = g.geo_id
+LEFT JOIN (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY customer_phone ORDER BY customer_id) AS rn
+           FROM dim_customers WHERE customer_phone IS NOT NULL) WHERE rn = 1) c ON f.customer_phone = c.customer_phone
+"""

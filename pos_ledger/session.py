@@ -16,6 +16,7 @@ PIPELINE_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -46,6 +47,6 @@ def build_session(
 def apply_pipeline_conf(spark: SparkSession) -> None:
     """Set the runtime SQL options the jobs depend on on an existing session."""
     for key, value in PIPELINE_CONF.items():
-        if key == "spark.ui.enabled":
+        if key.startswith("spark.ui."):
             continue
         spark.conf.set(key, value)

@@ -545,3 +545,35 @@ def refresh_views(spark: SparkSession, root: str) -> DataFrame:
     wh = _wh(spark, root)
     names = register_views(spark, wh.fact, wh.dims, as_of=DORMANCY_AS_OF)
     return view_catalog(spark, names)
+
+
+# ---- graph and models -----------------------------------------------------
+
+
+def shared_customer_rings(spark: SparkSession, root: str) -> DataFrame:
+    """Terminals grouped into rings connected through shared customers."""
+    from pos_ledger.operators.rings import shared_customer_rings as rings
+
+    return rings(_wh(spark, root).fact)
+
+
+def agent_segments(spark: SparkSession, root: str) -> DataFrame:
+    """Agents clustered into four segments by volume, value, cash-in share and failure rate."""
+    from pos_ledger.operators.risk import agent_segments as segments
+
+    wh = _wh(spark, root)
+    return segments(wh.fact, classified_landing(wh), k=4, seed=7)
+
+
+def transaction_anomaly_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Each fact row's amount scored against its terminal's and customer's history (|z| > 3 flagged)."""
+    from pos_ledger.operators.risk import transaction_anomaly_scores as scores
+
+    return scores(_wh(spark, root).fact, threshold=3.0, min_history=5)
+
+
+def terminal_failure_prediction(spark: SparkSession, root: str) -> DataFrame:
+    """Probability that each terminal's next-day failure rate exceeds 35%, from its attempt history."""
+    from pos_ledger.operators.risk import terminal_failure_prediction as predict
+
+    return predict(classified_landing(_wh(spark, root)), threshold=0.35)

@@ -15,7 +15,16 @@ from pyspark.sql import functions as F
 
 from pos_ledger.schemas import LANDING_FILE_COLUMNS, LANDING_FILE_SCHEMA
 
-CSV_OPTIONS = {"header": "true", "mode": "PERMISSIVE", "emptyValue": None, "nullValue": ""}
+CSV_OPTIONS = {"header": "true", "mode": "PERMISSIVE", "nullValue": ""}
+
+# Text is written exactly as received: no trimming, NULL as an empty field.
+CSV_WRITE_OPTIONS = {
+    "header": "true",
+    "nullValue": "",
+    "emptyValue": '""',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
 
 class MissingLandingFiles(FileNotFoundError):
@@ -86,7 +95,7 @@ def write_landing(landing: DataFrame, root: str, parts: int = 3) -> DataFrame:
         numbered.repartition("logical_date", "file")
         .select(*LANDING_FILE_COLUMNS, "logical_date", "file")
         .write.mode("overwrite")
-        .options(header="true", emptyValue="", nullValue="", partitionOverwriteMode="dynamic")
+        .options(**CSV_WRITE_OPTIONS, partitionOverwriteMode="dynamic")
         .partitionBy("logical_date", "file")
         .csv(root)
     )

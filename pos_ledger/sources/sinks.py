@@ -75,12 +75,12 @@ def replace_days(
     are cleared, so a corrected delivery never keeps stale rows.
     """
     spark = df.sparkSession
+    present = set(partition_values(df, column)) if days else set()
     writer = df.hint("rebalance", column)
     if sort_by:
         writer = writer.sortWithinPartitions(*sort_by)
     writer.write.mode("overwrite").options(**DYNAMIC).partitionBy(column).parquet(path)
     if days:
-        present = set(partition_values(spark.read.parquet(path).where(F.col(column).isin(list(days))), column))
         clear_partitions(spark, path, column, [d for d in days if d not in present], df.schema)
 
 
@@ -120,7 +120,7 @@ def latest_per_key(incoming: DataFrame) -> DataFrame:
 
 
 def merge_fact(incoming: DataFrame, path: str) -> int:
-    """Idempotent upsert of ``incoming`` into the fact at ``path``; returns rows merged.
+    """Idempotent upsert of ``incoming`` into the fact at ``path``; returns the dates touched.
 
     Only the date partitions the batch touches are read and rewritten. The
     merged partitions are checkpointed before the overwrite, so the write
@@ -132,15 +132,19 @@ def merge_fact(incoming: DataFrame, path: str) -> int:
     dates = partition_values(winners, "transaction_date")
     if not dates:
         return 0
+    from pos_ledger.sources.landing_files import path_exists
+
+    if not path_exists(spark, path):
+        write_fact(winners, path, dynamic=False)
+        return len(dates)
     existing = read_fact(spark, path).where(F.col("transaction_date").isin(dates))
     kept = existing.join(winners.select(*FACT_KEY), list(FACT_KEY), "left_anti")
     merged = kept.unionByName(winners).checkpoint()
     write_fact(merged, path)
-    return winners.count()
+    return len(dates)
 
 
-def rebuild_fact_dates(incoming: DataFrame, path: str) -> int:
+def rebuild_fact_dates(incoming: DataFrame, path: str) -> None:
     """Replace every date partition that ``incoming`` touches with its rows alone."""
     winners = latest_per_key(incoming.select(*FACT_COLUMNS))
     write_fact(winners, path)
-    return winners.count()

@@ -372,13 +372,13 @@ def backfill_rerun(spark: SparkSession, root: str) -> DataFrame:
 
 def reject_table(spark: SparkSession, root: str) -> DataFrame:
     """Store every rejected landing row (raw text and reasons) per logical date; return the table."""
-    from pos_ledger.plans.daily_load import classify_batch, read_rejects, rejects_of
+    from pos_ledger.plans.daily_load import read_rejects, rejects_of
     from pos_ledger.sources import sinks
 
     wh = _wh(spark, root)
     layout = _layout(spark, "reject_table")
     days = sinks.partition_values(wh.landing, "logical_date")
-    sinks.replace_days(rejects_of(classify_batch(wh.landing, wh.dims)), layout.rejects, days)
+    sinks.replace_days(rejects_of(classified_landing(wh)), layout.rejects, days)
     return read_rejects(spark, layout)
 
 

@@ -10,9 +10,9 @@ over the distinct (terminal, phone) edges:
 
 until no terminal label changes; each ring is then named by its smallest
 terminal id. Every round is two partially aggregated joins over the edge
-list; the labels are checkpointed to the shared checkpoint directory each
-round, so the lineage stays one round long and a lost executor recomputes
-one round, not the whole history.
+list. The labels are persisted each round and checkpointed to the shared
+checkpoint directory every few rounds, so the lineage stays a few rounds
+long and a lost executor recomputes those rounds, not the whole history.
 """
 
 from __future__ import annotations
@@ -32,28 +32,36 @@ def customer_edges(fact: DataFrame) -> DataFrame:
     )
 
 
-def terminal_components(edges: DataFrame) -> DataFrame:
+def terminal_components(edges: DataFrame, checkpoint_every: int = 3) -> DataFrame:
     """(terminal_id, ring) for every terminal with an edge; ring is the component's smallest terminal."""
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
     edges = edges.checkpoint()
     labels = edges.select("terminal_id").distinct().withColumn("ring", F.col("terminal_id")).checkpoint()
+    cached = []
+    rounds = 0
     while True:
+        rounds += 1
         phone_labels = (
             edges.join(labels, "terminal_id").groupBy("customer_phone").agg(F.min("ring").alias("phone_ring"))
         )
         offered = edges.join(phone_labels, "customer_phone").groupBy("terminal_id").agg(
             F.min("phone_ring").alias("offered")
         )
-        updated = (
-            labels.join(offered, "terminal_id", "left")
-            .select("terminal_id", F.least("ring", F.coalesce("offered", "ring")).alias("ring"), (F.col("offered") < F.col("ring")).alias("_changed"))
-            .checkpoint()
+        updated = labels.join(offered, "terminal_id", "left").select(
+            "terminal_id",
+            F.least("ring", F.coalesce("offered", "ring")).alias("ring"),
+            F.coalesce(F.col("offered") < F.col("ring"), F.lit(False)).alias("_changed"),
         )
+        updated = updated.checkpoint() if rounds % checkpoint_every == 0 else updated.persist()
+        cached.append(updated)
         changed = updated.where(F.col("_changed")).limit(1).count()
         labels = updated.drop("_changed")
         if changed == 0:
-            return labels
+            result = labels.checkpoint()
+            for frame in cached:
+                frame.unpersist()
+            return result
 
 
 def shared_customer_rings(fact: DataFrame) -> DataFrame:

@@ -21,9 +21,10 @@ within each file, so Parquet row-group statistics skip terminals.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -58,7 +59,7 @@ def clear_partitions(spark: SparkSession, path: str, column: str, values, schema
     values = list(values)
     if not values:
         return
-    with ThreadPoolExecutor(max_workers=min(8, len(values))) as pool:
+    with ThreadPoolExecutor(max_workers=min(16, len(values))) as pool:
         list(pool.map(clear, values))
 
 
@@ -72,15 +73,18 @@ def replace_days(
     """Overwrite whole day partitions of ``path`` with ``df``'s rows.
 
     ``days`` lists every day this batch owns; those with no rows in ``df``
-    are cleared, so a corrected delivery never keeps stale rows.
+    are cleared, so a corrected delivery never keeps stale rows. The days
+    actually written are collected as an observed metric of the write
+    itself, so no second pass over ``df`` is needed.
     """
     spark = df.sparkSession
-    present = set(partition_values(df, column)) if days else set()
-    writer = df.hint("rebalance", column)
+    written = Observation(f"days_written_{uuid.uuid4().hex}")
+    writer = df.observe(written, F.collect_set(column).alias("days")).hint("rebalance", column)
     if sort_by:
         writer = writer.sortWithinPartitions(*sort_by)
     writer.write.mode("overwrite").options(**DYNAMIC).partitionBy(column).parquet(path)
     if days:
+        present = set(written.get["days"] or [])
         clear_partitions(spark, path, column, [d for d in days if d not in present], df.schema)
 
 

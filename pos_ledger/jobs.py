@@ -128,6 +128,11 @@ def daily_liquidity_by_state(spark: SparkSession, root: str) -> DataFrame:
     return liquidity.daily_liquidity(_wh(spark, root).fact, level="state")
 
 
+def daily_liquidity_by_cluster(spark: SparkSession, root: str) -> DataFrame:
+    """Daily cash in, payout, net need and withdrawals per (state, location cluster)."""
+    return liquidity.daily_liquidity(_wh(spark, root).fact, level="cluster")
+
+
 def liquidity_rollup(spark: SparkSession, root: str) -> DataFrame:
     return liquidity.liquidity_rollup(_wh(spark, root).fact)
 

@@ -198,6 +198,12 @@ SELECT transaction_date, state, {_LIQ},
 FROM fact_txn GROUP BY transaction_date, state
 """
 
+DAILY_LIQUIDITY_BY_CLUSTER_SQL = f"""
+SELECT transaction_date, state, location_cluster, {_LIQ},
+  CAST(coalesce(sum(transaction_amount) FILTER (WHERE txn_type_id = 102), 0) AS DECIMAL(38,2)) AS withdrawals
+FROM fact_txn GROUP BY transaction_date, state, location_cluster
+"""
+
 LIQUIDITY_ROLLUP_SQL = f"""
 SELECT transaction_date, 'network' AS level, NULL AS state, NULL AS location_cluster, {_LIQ}
 FROM fact_txn GROUP BY transaction_date

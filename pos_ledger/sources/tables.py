@@ -55,7 +55,21 @@ class Warehouse:
 
     @property
     def landing(self) -> DataFrame:
-        return self.table(LANDING)
+        """The landing table, spread over the cluster when its files give too few splits.
+
+        Parsing and classifying landing text is the heaviest per-row work in
+        the pipeline. A Parquet file is split by row group, so a large file
+        written as one row group would otherwise be parsed by one task; a
+        round-robin spread to the default parallelism fixes that, and costs
+        nothing when the table already has enough splits.
+        """
+        if LANDING not in self._cache:
+            df = read_table(self.spark, self.root, LANDING)
+            wanted = self.spark.sparkContext.defaultParallelism
+            if df.rdd.getNumPartitions() < wanted:
+                df = df.repartition(wanted)
+            self._cache[LANDING] = df
+        return self._cache[LANDING]
 
     @property
     def fact(self) -> DataFrame:

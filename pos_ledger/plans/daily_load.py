@@ -142,7 +142,10 @@ def run_batch(
     checks.coalesce(1).write.mode("append").parquet(layout.dimension_checks)
 
     started = _now()
-    load_landing(batch, layout, days)
+    batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+    landed = sinks.partition_values(batch, "logical_date")
+    sinks.replace_days(batch.select(*LANDING_COLUMNS), layout.landing, days, present_days=landed)
+    batch.unpersist()
     classified = classify_batch(stored_landing(spark, layout, days), dims).persist(StorageLevel.MEMORY_AND_DISK)
     per_day = (
         classified.groupBy("logical_date")
@@ -158,11 +161,17 @@ def run_batch(
     audit.record("load_landing", "landing", {d: counts.get(d, {}).get("landing", 0) for d in days}, started)
 
     started = _now()
-    sinks.replace_days(staging_of(classified), layout.staging, days, sort_by=("terminal_id",))
+
+    def with_rows(key: str) -> list:
+        return [d for d in days if counts.get(d, {}).get(key, 0) > 0]
+
+    sinks.replace_days(
+        staging_of(classified), layout.staging, days, sort_by=("terminal_id",), present_days=with_rows("staging")
+    )
     audit.record("build_staging", "staging", {d: counts.get(d, {}).get("staging", 0) for d in days}, started)
 
     started = _now()
-    sinks.replace_days(rejects_of(classified), layout.rejects, days)
+    sinks.replace_days(rejects_of(classified), layout.rejects, days, present_days=with_rows("rejects"))
     audit.record("write_rejects", "rejects", {d: counts.get(d, {}).get("rejects", 0) for d in days}, started)
 
     started = _now()

@@ -21,10 +21,10 @@ within each file, so Parquet row-group statistics skip terminals.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -69,22 +69,29 @@ def replace_days(
     days: list | None = None,
     column: str = "logical_date",
     sort_by: tuple[str, ...] = (),
+    present_days: list | None = None,
 ) -> None:
     """Overwrite whole day partitions of ``path`` with ``df``'s rows.
 
     ``days`` lists every day this batch owns; those with no rows in ``df``
-    are cleared, so a corrected delivery never keeps stale rows. The days
-    actually written are collected as an observed metric of the write
-    itself, so no second pass over ``df`` is needed.
+    are cleared, so a corrected delivery never keeps stale rows. Callers that
+    already know which days ``df`` holds pass them as ``present_days``;
+    otherwise ``df`` is persisted for the write, so listing its days does not
+    compute it twice.
     """
     spark = df.sparkSession
-    written = Observation(f"days_written_{uuid.uuid4().hex}")
-    writer = df.observe(written, F.collect_set(column).alias("days")).hint("rebalance", column)
+    cached = days is not None and present_days is None
+    if cached:
+        df = df.persist(StorageLevel.MEMORY_AND_DISK)
+        present_days = partition_values(df, column)
+    present = set(present_days or [])
+    writer = df.hint("rebalance", column)
     if sort_by:
         writer = writer.sortWithinPartitions(*sort_by)
     writer.write.mode("overwrite").options(**DYNAMIC).partitionBy(column).parquet(path)
+    if cached:
+        df.unpersist()
     if days:
-        present = set(written.get["days"] or [])
         clear_partitions(spark, path, column, [d for d in days if d not in present], df.schema)
 
 

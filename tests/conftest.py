@@ -9,8 +9,6 @@ ROOT = Path(__file__).resolve().parents[1]
 if str(ROOT) not in sys.path:
     sys.path.insert(0, str(ROOT))
 
-from tests import compare  # noqa: E402
-
 DATA_DIR = os.environ["TEST_DATA_DIR"]
 
 
@@ -60,4 +58,6 @@ def scratch_dir(tmp_path):
 
 @pytest.fixture(scope="session")
 def duck():
+    from tests import compare
+
     return compare.duck_views

@@ -49,6 +49,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def partition_dirs(spark: SparkSession, path: str, column: str) -> list[str]:
+    """Values of a partition column, read from the folder names alone (no file is opened)."""
+    fs, hpath = hadoop_fs(spark, f"{path.rstrip('/')}/{column}=*")
+    statuses = fs.globStatus(hpath) or []
+    return sorted(str(s.getPath().getName()).split("=", 1)[1] for s in statuses if s.isDirectory())
+
+
 def landing_glob(root: str, logical_date: dt.date) -> str:
     return f"{root.rstrip('/')}/lnd_{logical_date.strftime('%Y%m%d')}*.csv"
 

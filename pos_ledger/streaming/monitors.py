@@ -74,11 +74,13 @@ def _closed_days(spark: SparkSession, layout: TableLayout) -> set:
 
 
 def _received_days(spark: SparkSession, layout: TableLayout) -> list:
+    """Days received so far, from the partition folders of the received table."""
+    import datetime as dt
+
+    from pos_ledger.sources.landing_files import partition_dirs
     from pos_ledger.streaming.ingest import received_path
 
-    if not path_exists(spark, received_path(layout)):
-        return []
-    return sinks.partition_values(spark.read.parquet(received_path(layout)), "logical_date")
+    return [dt.date.fromisoformat(v) for v in partition_dirs(spark, received_path(layout), "logical_date")]
 
 
 def close(spark: SparkSession, dims: Dimensions, layout: TableLayout, days: list, epoch: int) -> None:
@@ -143,18 +145,31 @@ def classified_stream(spark: SparkSession, layout: TableLayout, max_files_per_tr
     return reader.parquet(classified_path(layout))
 
 
-def upsert(batch: DataFrame, path: str, keys: list[str]) -> None:
-    """Replace the rows of ``path`` whose keys appear in ``batch`` (NULL keys match NULL)."""
+def upsert(batch: DataFrame, path: str, keys: list[str], partition_by: str | None = None) -> None:
+    """Replace the rows of ``path`` whose keys appear in ``batch`` (NULL keys match NULL).
+
+    With ``partition_by`` the result table is partitioned on that column and
+    only the partitions the batch touches are read and rewritten, so a
+    micro-batch costs what it changes, not the size of the whole result.
+    """
     spark = batch.sparkSession
     ensure_checkpoint_dir(spark)
     fresh = batch.checkpoint()
+    touched = sinks.partition_values(fresh, partition_by) if partition_by else None
+    if partition_by and not touched:
+        return
     if path_exists(spark, path):
         existing = spark.read.schema(fresh.schema).parquet(path)
+        if partition_by:
+            existing = existing.where(F.col(partition_by).isin(touched))
         cond = [existing[k].eqNullSafe(fresh[k]) for k in keys]
         merged = existing.join(fresh, cond, "left_anti").unionByName(fresh).checkpoint()
     else:
         merged = fresh
-    merged.coalesce(max(1, spark.sparkContext.defaultParallelism)).write.mode("overwrite").parquet(path)
+    writer = merged.repartition(max(1, spark.sparkContext.defaultParallelism)).write.mode("overwrite")
+    if partition_by:
+        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(partition_by)
+    writer.parquet(path)
 
 
 def event_time(col: str = "created_at") -> Column:
@@ -232,11 +247,12 @@ def reject_counts(classified: DataFrame) -> DataFrame:
     )
 
 
+# Monitor name -> (aggregation, group keys, partition column of its result table).
 MONITORS = {
-    "hourly_liquidity": (hourly_liquidity, ["window_start", "state"]),
-    "terminal_failure_windows": (terminal_failure_windows, ["terminal_id", "window_start"]),
-    "agent_running_totals": (agent_running_totals, ["agent_id"]),
-    "reject_counts": (reject_counts, ["logical_date", "reason"]),
+    "hourly_liquidity": (hourly_liquidity, ["window_start", "state"], "window_date"),
+    "terminal_failure_windows": (terminal_failure_windows, ["terminal_id", "window_start"], "window_date"),
+    "agent_running_totals": (agent_running_totals, ["agent_id"], None),
+    "reject_counts": (reject_counts, ["logical_date", "reason"], "logical_date"),
 }
 
 
@@ -250,11 +266,13 @@ def start_monitor(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Run one monitor over the classified stream, upserting changed groups into ``result_path``."""
-    build, keys = MONITORS[name]
+    build, keys, partition_by = MONITORS[name]
     aggregated = build(classified_stream(spark, layout, max_files_per_trigger))
+    if partition_by == "window_date":
+        aggregated = aggregated.withColumn("window_date", F.to_date("window_start"))
     writer = (
         aggregated.writeStream.outputMode("update")
-        .foreachBatch(lambda df, epoch: upsert(df, result_path, keys))
+        .foreachBatch(lambda df, epoch: upsert(df, result_path, keys, partition_by))
         .option("checkpointLocation", checkpoint)
         .queryName(f"monitor_{name}")
     )

@@ -82,36 +82,44 @@ def fact_with_dimensions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def duplicate_txids(spark: SparkSession, root: str) -> DataFrame:
+    """Transaction ids seen on more than one landing row of a day, with counts."""
     return landing_reports.duplicate_txids(_wh(spark, root).landing)
 
 
 def orphan_terminals(spark: SparkSession, root: str) -> DataFrame:
+    """Terminal ids in the landing files that no agent owns, with their traffic."""
     wh = _wh(spark, root)
     return landing_reports.orphan_terminals(wh.landing, wh.agents)
 
 
 def late_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Per logical date, rows created on an earlier day that arrived late."""
     return landing_reports.late_rows(parse_landing(_wh(spark, root).landing))
 
 
 def landing_file_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """Per logical date: files, layout, rows and exact repeated rows."""
     return landing_reports.landing_file_inventory(_wh(spark, root).landing)
 
 
 def reject_reason_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Per logical date and reason: rejected rows and their share of the day."""
     return landing_reports.reject_reason_counts(classified_landing(_wh(spark, root)))
 
 
 def unknown_customers_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Per logical date: accepted rows from phones with no customer record."""
     wh = _wh(spark, root)
     return landing_reports.unknown_customers_by_day(classified_landing(wh), wh.customers)
 
 
 def agent_daily_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    """Per agent and logical date: attempts, failures, rejects, accepted value, fees, commission."""
     return landing_reports.agent_daily_scorecard(classified_landing(_wh(spark, root)))
 
 
 def regional_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per location: agents, attempts per agent and failure rate, including unserved locations."""
     wh = _wh(spark, root)
     return landing_reports.regional_coverage(classified_landing(wh), wh.agents, wh.geography)
 
@@ -125,6 +133,7 @@ def terminal_risk(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_liquidity_by_state(spark: SparkSession, root: str) -> DataFrame:
+    """Daily cash in, payout, net need and withdrawals per state."""
     return liquidity.daily_liquidity(_wh(spark, root).fact, level="state")
 
 
@@ -134,14 +143,17 @@ def daily_liquidity_by_cluster(spark: SparkSession, root: str) -> DataFrame:
 
 
 def liquidity_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Daily liquidity for the network, each state and each cluster in one pass."""
     return liquidity.liquidity_rollup(_wh(spark, root).fact)
 
 
 def state_payout_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Payout value, count and days by state and hour of day."""
     return liquidity.state_payout_by_hour(_wh(spark, root).fact)
 
 
 def terminal_cash_position(spark: SparkSession, root: str) -> DataFrame:
+    """Daily net cash per terminal and its running total."""
     return liquidity.terminal_cash_position(_wh(spark, root).fact)
 
 
@@ -154,6 +166,7 @@ def payout_forecast_by_state(spark: SparkSession, root: str) -> DataFrame:
 
 
 def commission_by_tier(spark: SparkSession, root: str) -> DataFrame:
+    """Daily commission, transactions and active agents per tier."""
     return commission.commission_by_tier(_wh(spark, root).fact)
 
 
@@ -163,22 +176,27 @@ def reconcile_commissions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def monthly_commission_statement(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly transactions, fees, exact and payable commission per agent."""
     return commission.monthly_commission_statement(_wh(spark, root).fact)
 
 
 def tier_margins(spark: SparkSession, root: str) -> DataFrame:
+    """Fee, commission and margin per tier at 70% and at the proposed per-tier rates."""
     return commission.tier_margins(_wh(spark, root).fact)
 
 
 def fee_schedule_by_type(spark: SparkSession, root: str) -> DataFrame:
+    """Per month and type: fees over and under the published schedule."""
     return commission.fee_schedule_by_type(_wh(spark, root).fact)
 
 
 def monthly_fee_revenue_by_state(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly fee revenue, commission and margin per state, with network totals."""
     return commission.monthly_fee_revenue_by_state(_wh(spark, root).fact)
 
 
 def tier_as_of_commission(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly commission by the tier each agent held on the transaction date."""
     wh = _wh(spark, root)
     return commission.tier_as_of_commission(wh.fact, wh.snapshots)
 
@@ -204,6 +222,7 @@ def underperforming_agents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def agent_activation_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    """Per signup month: agents signed up and how many ever transacted."""
     wh = _wh(spark, root)
     return agent_views.agent_activation_cohorts(wh.agents, wh.fact)
 
@@ -212,20 +231,24 @@ def agent_activation_cohorts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def customer_360(spark: SparkSession, root: str) -> DataFrame:
+    """One profile per phone: activity, value, first and last seen, terminals, days."""
     wh = _wh(spark, root)
     return customer_views.customer_360(wh.fact, wh.customers)
 
 
 def customer_patterns(spark: SparkSession, root: str) -> DataFrame:
+    """Counts, value, mean and distinct customers by KYC, account type and transaction type."""
     wh = _wh(spark, root)
     return customer_views.customer_patterns(wh.fact, wh.customers)
 
 
 def customer_retention_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    """Phones by first month and how many are active in each later month."""
     return customer_views.customer_retention_cohorts(_wh(spark, root).fact)
 
 
 def new_vs_repeat_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Per day: active, new and returning customers."""
     return customer_views.new_vs_repeat_customers(_wh(spark, root).fact)
 
 
@@ -248,14 +271,17 @@ def velocity_bursts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_distinct_customers_by_state(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct customers per state (HyperLogLog++)."""
     return sketches.approx_distinct_customers_by_state(_wh(spark, root).fact)
 
 
 def approx_daily_active_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct customers per day (HyperLogLog++)."""
     return sketches.approx_daily_active_customers(_wh(spark, root).fact)
 
 
 def approx_amount_quantiles_by_type(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median, p90 and p99 of the amount per type."""
     return sketches.approx_amount_quantiles_by_type(_wh(spark, root).fact)
 
 
@@ -274,28 +300,34 @@ def stratified_audit_sample(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fact_repeat_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Fact dates whose rows repeat exactly, as a double insert leaves them."""
     return fact_audit.fact_repeat_audit(_wh(spark, root).fact)
 
 
 def repeated_ids_across_dates(spark: SparkSession, root: str) -> DataFrame:
+    """Transaction ids found on more than one date of the fact."""
     return fact_audit.repeated_ids_across_dates(_wh(spark, root).fact)
 
 
 def quality_suite(spark: SparkSession, root: str) -> DataFrame:
+    """Null, range, uniqueness and reference rules on the fact, with alert flags."""
     wh = _wh(spark, root)
     return fact_audit.run_quality_suite(wh.fact, wh.agents, wh.txn_types)
 
 
 def check_dimensions(spark: SparkSession, root: str) -> DataFrame:
+    """Key, join-key, domain, reference and hierarchy checks of the four dimensions."""
     wh = _wh(spark, root)
     return dimension_checks.check_dimensions(wh.agents, wh.customers, wh.geography, wh.txn_types)
 
 
 def cluster_label_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    """Locations whose cluster label breaks the labelling rule or is shared by several LGAs."""
     return dimension_checks.cluster_label_mismatch(_wh(spark, root).geography)
 
 
 def terminal_rule_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    """Agents whose terminal breaks the terminal rule or is shared."""
     return dimension_checks.terminal_rule_mismatch(_wh(spark, root).agents)
 
 
@@ -303,10 +335,12 @@ def terminal_rule_mismatch(spark: SparkSession, root: str) -> DataFrame:
 
 
 def agent_tier_history(spark: SparkSession, root: str) -> DataFrame:
+    """Type-2 history of agents from the monthly snapshots."""
     return history.agent_tier_history(_wh(spark, root).snapshots)
 
 
 def tier_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Promotions and demotions between consecutive agent snapshots."""
     return history.tier_changes(_wh(spark, root).snapshots)
 
 
@@ -314,22 +348,27 @@ def tier_changes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def batch_audit_log(spark: SparkSession, root: str) -> DataFrame:
+    """The wide per-run batch log derived from the audit events."""
     return audit_log.batch_audit_log(_wh(spark, root).audit)
 
 
 def task_duration_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Per task: successful runs, median and slowest duration, rows processed."""
     return audit_log.task_duration_stats(_wh(spark, root).audit)
 
 
 def failed_tasks(spark: SparkSession, root: str) -> DataFrame:
+    """Runs whose task failed and never succeeded."""
     return audit_log.failed_tasks(_wh(spark, root).audit)
 
 
 def task_retries(spark: SparkSession, root: str) -> DataFrame:
+    """Retries per day and task, and how many runs recovered."""
     return audit_log.task_retries(_wh(spark, root).audit)
 
 
 def date_reruns(spark: SparkSession, root: str) -> DataFrame:
+    """Logical dates run more than once per shard, with manual reruns."""
     return audit_log.date_reruns(_wh(spark, root).audit)
 
 

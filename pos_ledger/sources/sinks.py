@@ -134,25 +134,29 @@ def merge_fact(incoming: DataFrame, path: str) -> int:
     """Idempotent upsert of ``incoming`` into the fact at ``path``; returns the dates touched.
 
     Only the date partitions the batch touches are read and rewritten. The
-    merged partitions are checkpointed before the overwrite, so the write
-    never depends on the files it replaces.
+    incoming winners are persisted (they feed both the date list and the
+    merge); the merged partitions are checkpointed before the overwrite, so
+    the write never depends on the files it replaces.
     """
     spark = incoming.sparkSession
     ensure_checkpoint_dir(spark)
-    winners = latest_per_key(incoming.select(*FACT_COLUMNS)).checkpoint()
-    dates = partition_values(winners, "transaction_date")
-    if not dates:
-        return 0
     from pos_ledger.sources.landing_files import path_exists
 
-    if not path_exists(spark, path):
-        write_fact(winners, path, dynamic=False)
+    winners = latest_per_key(incoming.select(*FACT_COLUMNS)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        dates = partition_values(winners, "transaction_date")
+        if not dates:
+            return 0
+        if not path_exists(spark, path):
+            write_fact(winners, path, dynamic=False)
+            return len(dates)
+        existing = read_fact(spark, path).where(F.col("transaction_date").isin(dates))
+        kept = existing.join(winners.select(*FACT_KEY), list(FACT_KEY), "left_anti")
+        merged = kept.unionByName(winners).checkpoint()
+        write_fact(merged, path)
         return len(dates)
-    existing = read_fact(spark, path).where(F.col("transaction_date").isin(dates))
-    kept = existing.join(winners.select(*FACT_KEY), list(FACT_KEY), "left_anti")
-    merged = kept.unionByName(winners).checkpoint()
-    write_fact(merged, path)
-    return len(dates)
+    finally:
+        winners.unpersist()
 
 
 def rebuild_fact_dates(incoming: DataFrame, path: str) -> None:

@@ -126,6 +126,14 @@ def batch_key(date: Column | str) -> Column:
     return F.date_format(_col(date), "yyyyMMdd")
 
 
+def with_date_keys(df, timestamp: str = "transaction_timestamp"):
+    """Add the date keys a row is filed under: its date, archive month and YYYYMMDD batch key."""
+    day = F.to_date(_col(timestamp))
+    return df.withColumns(
+        {"transaction_date": day, "archive_month": month_start(day), "batch_key": batch_key(day)}
+    )
+
+
 def tier_rank(tier: Column | str) -> Column:
     """Position of a tier in Bronze < Silver < Gold; NULL for anything else."""
     t = _col(tier)

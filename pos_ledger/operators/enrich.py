@@ -43,7 +43,7 @@ def agent_lookup(agents: DataFrame, geography: DataFrame | None = None) -> DataF
         )
     )
     if geography is not None:
-        lookup = lookup.join(F.broadcast(geography_lookup(geography)), "geo_id", "left")
+        lookup = with_geography(lookup, geography)
     return lookup
 
 
@@ -90,6 +90,21 @@ def txn_type_lookup(txn_types: DataFrame) -> DataFrame:
     )
 
 
+def successful(df: DataFrame) -> DataFrame:
+    """Attempts whose status is exactly SUCCESS (case matters; a NULL status is dropped)."""
+    return df.where(F.col("status") == "SUCCESS")
+
+
+def financial_only(df: DataFrame) -> DataFrame:
+    """Rows whose transaction type is financial (needs the type lookup's ``is_financial``)."""
+    return df.where(F.col("is_financial"))
+
+
+def with_geography(df: DataFrame, geography: DataFrame) -> DataFrame:
+    """Attach cluster, LGA, state and region by the row's ``geo_id`` (a NULL or unknown id gives NULLs)."""
+    return df.join(F.broadcast(geography_lookup(geography)), "geo_id", "left")
+
+
 def with_agent(df: DataFrame, agents: DataFrame, geography: DataFrame | None = None) -> DataFrame:
     """Attach the owning agent (and its location) by terminal_id."""
     return df.join(agent_lookup(agents, geography), "terminal_id", "left")
@@ -132,17 +147,21 @@ def to_fact_columns(df: DataFrame) -> DataFrame:
     )
 
 
+def staging_columns(df: DataFrame) -> DataFrame:
+    """The staging/fact layout of an enriched frame (see ``to_fact_columns``)."""
+    return to_fact_columns(df)
+
+
 def enrich(parsed: DataFrame, agents, geography, customers, txn_types) -> DataFrame:
     """The landing-to-staging query: successful rows, all four lookups, commission.
 
     Does no validation and no deduplication; the status filter runs before
     the joins so only successful attempts are shuffled.
     """
-    successful = parsed.where(F.col("status") == "SUCCESS")
     enriched = with_txn_type(
-        with_customer(with_agent(successful, agents, geography), customers), txn_types
+        with_customer(with_agent(successful(parsed), agents, geography), customers), txn_types
     )
-    return to_fact_columns(enriched)
+    return staging_columns(enriched)
 
 
 def fact_with_dimensions(fact: DataFrame, agents, geography, customers) -> DataFrame:

@@ -235,3 +235,27 @@ def test_bad_dimension_row_fails_the_load(spark, tmp_path):
     path = _write(tmp_path / "bad_agents.csv", AGENTS + "notanumber,Agent X,X Ventures,TERM-7099,Gold,2025-05-10,1\n")
     with pytest.raises(Exception):
         load_dimension(spark, path, "dim_agents", fmt="csv").collect()
+
+
+def test_small_operators(spark, golden):
+    from pos_ledger.functions.expressions import cluster_label, scheduled_fee, terminal_for, with_date_keys
+    from pos_ledger.operators.enrich import financial_only, successful, with_txn_type
+
+    dims, landing = golden
+    parsed = parse_landing(landing)
+    assert successful(parsed).count() == 17
+    assert financial_only(with_txn_type(successful(parsed), dims.txn_types)).count() == 16
+    row = spark.createDataFrame(
+        [(1, "Ibadan South-West", 101, Decimal("501.00"))], "agent_id bigint, lga string, t bigint, a decimal(18,2)"
+    ).select(
+        terminal_for(F.lit(1001)).alias("term"),
+        cluster_label("lga").alias("cluster"),
+        scheduled_fee("t", "a").alias("fee"),
+        scheduled_fee(F.lit(102), F.lit(Decimal("150000.00"))).alias("capped"),
+        scheduled_fee(F.lit(101), F.lit(None).cast("decimal(18,2)")).alias("no_amount"),
+    ).first()
+    assert (row["term"], row["cluster"], row["fee"], row["capped"], row["no_amount"]) == (
+        "TERM-7001", "Cluster_IBADAN", Decimal("2.51"), Decimal("1000.00"), None
+    )
+    keys = with_date_keys(parsed.where("txid = 'TXN-100002'"), "created_at").first()
+    assert (keys["transaction_date"], keys["archive_month"], keys["batch_key"]) == (DAY, dt.date(2026, 7, 1), "20260706")

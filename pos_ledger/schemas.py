@@ -134,6 +134,13 @@ FACT_SCHEMA = T.StructType(
 )
 FACT_COLUMNS = tuple(f.name for f in FACT_SCHEMA.fields)
 
+# Stored layout of the fact: date partitions nested in month folders, so a
+# retention drop replaces one folder per month while merges replace days.
+FACT_STORAGE_SCHEMA = T.StructType(
+    list(FACT_SCHEMA.fields) + [T.StructField("transaction_month", T.DateType(), True)]
+)
+FACT_PARTITIONS = ("transaction_month", "transaction_date")
+
 # The merge key of the fact: ids repeat across days, never within one.
 FACT_KEY = ("transaction_date", "transaction_id")
 

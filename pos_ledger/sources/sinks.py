@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pos_ledger.schemas import FACT_COLUMNS, FACT_KEY, FACT_SCHEMA
+from pos_ledger.schemas import FACT_COLUMNS, FACT_KEY, FACT_PARTITIONS, FACT_SCHEMA, FACT_STORAGE_SCHEMA
 from pos_ledger.sources.workspace import ensure_checkpoint_dir
 
 DYNAMIC = {"partitionOverwriteMode": "dynamic"}
@@ -59,7 +59,7 @@ def clear_partitions(spark: SparkSession, path: str, column: str, values, schema
     values = list(values)
     if not values:
         return
-    with ThreadPoolExecutor(max_workers=min(16, len(values))) as pool:
+    with ThreadPoolExecutor(max_workers=min(4, len(values))) as pool:
         list(pool.map(clear, values))
 
 
@@ -97,24 +97,43 @@ def replace_days(
 
 def read_fact(spark: SparkSession, path: str) -> DataFrame:
     """The fact table in its declared column order."""
-    return spark.read.schema(FACT_SCHEMA).parquet(path).select(*FACT_COLUMNS)
+    return spark.read.schema(FACT_STORAGE_SCHEMA).parquet(path).select(*FACT_COLUMNS)
 
 
 def write_fact(df: DataFrame, path: str, mode: str = "overwrite", dynamic: bool = True) -> None:
-    """Write fact rows partitioned by transaction_date, clustered by terminal within a date.
+    """Write fact rows partitioned by month and date, clustered by terminal within a date.
 
     ``dynamic`` overwrites only the dates present in ``df``; a new table is
     written with ``dynamic=False``, which skips the per-partition swap.
     """
     out = (
         df.select(*FACT_COLUMNS)
+        .withColumn("transaction_month", F.trunc("transaction_date", "month"))
         .hint("rebalance", "transaction_date")
         .sortWithinPartitions("transaction_date", "terminal_id")
         .write.mode(mode)
     )
     if mode == "overwrite":
         out = out.option("partitionOverwriteMode", "dynamic" if dynamic else "static")
-    out.partitionBy("transaction_date").parquet(path)
+    out.partitionBy(*FACT_PARTITIONS).parquet(path)
+
+
+def clear_fact_months(spark: SparkSession, path: str, months) -> None:
+    """Empty whole month folders of the fact (a static overwrite per month with no rows)."""
+    empty = spark.createDataFrame([], FACT_SCHEMA)
+
+    def clear(month):
+        (
+            empty.write.mode("overwrite")
+            .option("partitionOverwriteMode", "static")
+            .partitionBy("transaction_date")
+            .parquet(_partition_dir(path, "transaction_month", month))
+        )
+
+    months = list(months)
+    if months:
+        with ThreadPoolExecutor(max_workers=min(4, len(months))) as pool:
+            list(pool.map(clear, months))
 
 
 def append_fact(staging: DataFrame, path: str) -> None:

@@ -87,7 +87,8 @@ def replace_days(
     present = set(present_days or [])
     writer = df.hint("rebalance", column)
     if sort_by:
-        writer = writer.sortWithinPartitions(*sort_by)
+        # The partition column leads, so the writer's own ordering is already met.
+        writer = writer.sortWithinPartitions(column, *sort_by)
     writer.write.mode("overwrite").options(**DYNAMIC).partitionBy(column).parquet(path)
     if cached:
         df.unpersist()
@@ -110,7 +111,7 @@ def write_fact(df: DataFrame, path: str, mode: str = "overwrite", dynamic: bool
         df.select(*FACT_COLUMNS)
         .withColumn("transaction_month", F.trunc("transaction_date", "month"))
         .hint("rebalance", "transaction_date")
-        .sortWithinPartitions("transaction_date", "terminal_id")
+        .sortWithinPartitions(*FACT_PARTITIONS, "terminal_id")
         .write.mode(mode)
     )
     if mode == "overwrite":

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pos_ledger.llm.frames import bucket_of, maybe_member, membership, row_id, table_scan
+from pos_ledger.llm.frames import maybe_member, repeated, row_id, table_scan
 from pos_ledger.sources.workspace import stored
 
 PREFIX_CHARS = 64
@@ -36,11 +36,6 @@ def text_sha256(text: Column) -> Column:
     return F.arrow_udf(batch, "string").asNondeterministic()(text)
 
 
-def repeated(rows: DataFrame, *key: str) -> DataFrame:
-    """The buckets of keys that several rows have."""
-    return membership(rows.groupBy(*key).count().where("count > 1").select(bucket_of(*key).alias("bucket")))
-
-
 def mark_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", digest_all: bool = False) -> DataFrame:
     """``docs`` with the struct ``copies``: ``keep`` (key of the row that stays), ``size``, ``kept`` and ``sha256``.
 

@@ -39,6 +39,11 @@ def membership(buckets: DataFrame) -> DataFrame:
     )
 
 
+def repeated(rows: DataFrame, *key: Column | str) -> DataFrame:
+    """The buckets that more than one row falls into."""
+    return membership(rows.groupBy(bucket_of(*key).alias("bucket")).count().where("count > 1"))
+
+
 def maybe_member(rows: DataFrame, members: DataFrame, *key: Column | str) -> DataFrame:
     """``rows`` with a boolean ``_maybe``: false only if no row of ``members`` has this key.
 

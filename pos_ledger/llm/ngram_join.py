@@ -13,6 +13,10 @@ size are one group there. The join never lists all pairs of a busy shingle:
    nobody meets. (Partners smaller than the pivot may do with its shingles
    alone; the few close enough for that meet again without it.)
 
+Only documents of comparable size meet, since the others cannot link. A member
+that shares little of its own prefix with the pivot is told apart by that
+alone; whole sets are read for pivots and for members that may link.
+
 The links found this way connect exactly the documents that all links would
 connect. Any order of shingles gives the right result; a good one puts
 shingles of rare words first and those of widespread passages last. The two
@@ -26,6 +30,7 @@ null keys never name one unless all are null.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 from functools import reduce
 
@@ -34,7 +39,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pos_ledger.llm.frames import bucket_of, maybe_member, membership, row_id, table_scan
+from pos_ledger.llm.frames import bucket_of, maybe_member, membership, repeated, row_id, table_scan
 from pos_ledger.llm.shingles import shingles, word_hashes
 from pos_ledger.operators.components import connected_components
 from pos_ledger.sources.workspace import stored
@@ -43,7 +48,7 @@ JOB = "ngram_join"
 #: Rank of members that may meet a pivot but not be one.
 FAR = 1 << 40
 #: Buckets of the tables of counts: shingles, then words.
-SHINGLE_BUCKETS, WORD_BUCKETS = 1 << 14, 1 << 14
+SHINGLE_BUCKETS, WORD_BUCKETS = 1 << 18, 1 << 14
 
 
 class Order:
@@ -51,7 +56,7 @@ class Order:
 
     def __init__(self, shingle_counts: np.ndarray, word_counts: np.ndarray):
         usual = np.median(shingle_counts)
-        self.widespread = (shingle_counts > usual + 8 * np.sqrt(usual + 1)).astype(np.float32)
+        self.widespread = (shingle_counts > usual + 4 * np.sqrt(usual + 1)).astype(np.float32)
         self.common = np.log1p(word_counts).astype(np.float32)
 
     def sorted_set(self, text: bytes, width: int) -> np.ndarray:
@@ -72,14 +77,20 @@ def count_order(docs: DataFrame, text: str, width: int) -> Order:
 
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(SHINGLE_BUCKETS + WORD_BUCKETS, np.int64)
+        seen: list[np.ndarray] = []
+
+        def add_seen() -> None:
+            total[:] += np.bincount(np.concatenate([*seen, np.empty(0, np.int64)]), minlength=len(total))
+            seen.clear()
+
         for batch in batches:
             for value in batch.column(0).cast(pa.large_binary()):
                 words = word_hashes(value.as_py() or b"")
-                made = np.unique(shingles(words, width)) % np.uint64(SHINGLE_BUCKETS)
-                total[:SHINGLE_BUCKETS] += np.bincount(made.astype(np.int64), minlength=SHINGLE_BUCKETS)
-                total[SHINGLE_BUCKETS:] += np.bincount(
-                    (words % np.uint64(WORD_BUCKETS)).astype(np.int64), minlength=WORD_BUCKETS
-                )
+                seen.append((np.unique(shingles(words, width)) % np.uint64(SHINGLE_BUCKETS)).astype(np.int64))
+                seen.append((words % np.uint64(WORD_BUCKETS)).astype(np.int64) + SHINGLE_BUCKETS)
+                if len(seen) >= 1000:
+                    add_seen()
+        add_seen()
         found = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(found, pa.int32()), pa.array(total[found])], names=["bucket", "n"])
 
@@ -93,23 +104,37 @@ def digest(values: np.ndarray) -> int:
     return int.from_bytes(hashlib.blake2b(values.tobytes(), digest_size=8).digest(), "little", signed=True)
 
 
+SIGNATURE = dict.fromkeys(("n", "band", "length", "shorter", "set", "grp"), "bigint") | {"head": "array<bigint>"}
+
+
 def signatures(text: Column, order: Order, width: int, percent: int) -> Column:
-    """Size and identity of each text's set, its prefix, and the group of texts with that prefix and size."""
+    """What is known of each text's set: size ``n`` and its ``band``, identity ``set``, and its rarest shingles ``head``.
+
+    The first ``length`` of ``head`` are the prefix, the first ``shorter`` of
+    them suffice to meet a larger partner. ``grp`` stands for all sets with
+    this prefix and size. Sets that can link are in the same band of sizes or
+    in neighbouring ones.
+    """
+    band_width = math.log(100 / percent) * 1.0001 if percent < 100 else 1e-9
 
     def batch(texts: pa.Array) -> pa.Array:
-        size, same, group, prefixes = [], [], [], []
+        columns: list[list] = [[] for _ in SIGNATURE]
         for value in texts.cast(pa.large_binary()):
             made = order.sorted_set(value.as_py() or b"", width)
             n = len(made)
-            prefix = made[: n + (-percent * n // 100) + 1] if n else made
-            size.append(n)
-            same.append(digest(np.sort(made)))
-            group.append(digest(np.append(prefix, np.uint64(n))))
-            prefixes.append(prefix.view(np.int64))
-        arrays = [pa.array(size, pa.int64()), pa.array(same, pa.int64()), pa.array(group, pa.int64())]
-        return pa.StructArray.from_arrays([*arrays, pa.array(prefixes, pa.list_(pa.int64()))], names=["n", "set", "grp", "prefix"])
+            length = n + (-percent * n // 100) + 1 if n else 0
+            shorter = n + (-2 * percent * n // (100 + percent)) + 1 if n else 0
+            band = int(math.log(n) / band_width) if n else 0
+            group = digest(np.append(made[:length], np.uint64(n)))
+            values = (n, band, length, shorter, digest(np.sort(made)), group, made[: 2 * length].view(np.int64))
+            for column, value in zip(columns, values, strict=True):
+                column.append(value)
+        kinds = [pa.list_(pa.int64()) if name == "head" else pa.int64() for name in SIGNATURE]
+        arrays = [pa.array(c, kind) for c, kind in zip(columns, kinds, strict=True)]
+        return pa.StructArray.from_arrays(arrays, names=list(SIGNATURE))
 
-    return F.arrow_udf(batch, "struct<n: bigint, set: bigint, grp: bigint, prefix: array<bigint>>").asNondeterministic()(text)
+    kind = f"struct<{', '.join(f'{name}: {kind}' for name, kind in SIGNATURE.items())}>"
+    return F.arrow_udf(batch, kind).asNondeterministic()(text)
 
 
 def full_sets(text: Column, order: Order, width: int) -> Column:
@@ -140,14 +165,19 @@ def meeting(rows: DataFrame, *key: str) -> DataFrame:
 
 
 def first_pairs(marked: DataFrame, classes: DataFrame) -> DataFrame:
-    """(path, member, pivot) of different sets whose groups share a prefix shingle, or are one group."""
-    tokens = marked.select(F.posexplode("prefix").alias("rank", "token"), F.col("grp").alias("member"), F.lit(False).alias("settled"))
-    pivots = stored(meeting(tokens, "token"), JOB)
-    shared = stored(membership(pivots.select(bucket_of("token").alias("bucket"))), JOB)
-    met = maybe_member(tokens.select("token", "member"), shared, "token").where("_maybe").join(pivots, "token")
+    """(path, member, pivot) of different sets whose groups share a key, or are one group."""
+    part = F.col("part")
+    roles = F.array(F.struct("length", "band"), F.struct(F.col("shorter").alias("length"), (F.col("band") + 1).alias("band")))
+    keys = marked.select("grp", "head", F.explode(roles).alias("part"))
+    keys = keys.select("grp", part["band"].alias("band"), F.posexplode(F.slice("head", F.lit(1), part["length"].cast("int"))))
+    keys = keys.select(F.xxhash64("band", "col").alias("key"), F.col("grp").alias("member"), F.col("pos").alias("rank"))
+    met = keys.groupBy("key").agg(F.min_by("member", "rank").alias("pivot"), F.count("*").alias("n")).where("n > 1")
+    pivots = stored(met.select("key", "pivot"), JOB)
+    shared = stored(membership(pivots.select(bucket_of("key").alias("bucket"))), JOB)
+    met = maybe_member(keys.select("key", "member"), shared, "key").where("_maybe").join(pivots, "key")
     leads = stored(classes.groupBy("grp").agg(F.min("set").alias("lead"), F.max("set").alias("_last")), JOB)
     own = leads.where("lead < _last").select(F.col("grp").alias("member"), F.col("grp").alias("pivot"))
-    groups = stored(met.select("member", "pivot").unionByName(own).distinct(), JOB)
+    groups = stored(met.select("member", "pivot").where("member <> pivot").unionByName(own).distinct(), JOB)
     return (
         groups.join(classes.select(F.col("grp").alias("member"), "set"), "member")
         .join(leads.select(F.col("grp").alias("pivot"), "lead"), "pivot")
@@ -157,9 +187,29 @@ def first_pairs(marked: DataFrame, classes: DataFrame) -> DataFrame:
     )
 
 
-def compare(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def tell_apart(pairs: DataFrame, heads: DataFrame, pivots: DataFrame, percent: int) -> DataFrame:
+    """Judge pairs by the member's ``head``: ``unlike`` if even all its other shingles could not make it link.
+
+    For those, ``rest`` is the prefix of what the pivot lacks.
+    """
+    both = pairs.join(heads.withColumnRenamed("set", "member"), "member").join(
+        pivots.select(F.col("set").alias("pivot"), F.col("n").alias("pivot_n"), F.col("tokens").alias("pivot_tokens")), "pivot"
+    )
+    both = both.withColumn("rest", F.array_except("head", "pivot_tokens"))
+    most = F.col("n") - F.size("rest")
+    unlike = (
+        (100 * most < percent * F.col("n"))
+        & (100 * most < percent * (F.col("n") + F.col("pivot_n") - most))
+        & (F.size("rest") >= F.col("length"))
+    )
+    return both.select(
+        "path", "member", "pivot", unlike.alias("unlike"), F.when(unlike, F.slice("rest", F.lit(1), F.col("length").cast("int"))).alias("rest")
+    )
+
+
+def compare(pairs: DataFrame, sets: DataFrame, pivots: DataFrame, percent: int) -> DataFrame:
     """Compare members with pivots: sizes, whether they link, and where the member is still to be looked up."""
-    other = sets.select(F.col("set").alias("pivot"), F.col("n").alias("pivot_n"), F.col("tokens").alias("pivot_tokens"))
+    other = pivots.select(F.col("set").alias("pivot"), F.col("n").alias("pivot_n"), F.col("tokens").alias("pivot_tokens"))
     both = pairs.join(sets.withColumnRenamed("set", "member"), "member").join(other, "pivot")
     both = both.withColumn("common", F.size(F.array_intersect("tokens", "pivot_tokens")).cast("bigint"))
     need = F.greatest(F.lit(1), F.ceil(F.col("n") * percent / 100) - F.col("common"))
@@ -176,9 +226,11 @@ def compare(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     ).withColumn("rest", F.slice("rest", 1, F.greatest(F.lit(0), F.size("rest") - F.col("need") + 1)))
 
 
-def next_pairs(compared: DataFrame, percent: int) -> DataFrame:
+def next_pairs(compared: DataFrame, unlike: DataFrame, percent: int) -> DataFrame:
     """Members that meet again under what the pivot lacks, or as partners smaller than the pivot."""
-    again = compared.select("path", "member", "settled", F.posexplode("rest").alias("rank", "token"))
+    apart = unlike.select(F.xxhash64("path", "pivot").alias("path"), "member", F.lit(False).alias("settled"), "rest")
+    again = compared.select("path", "member", "settled", "rest").unionByName(apart)
+    again = again.select("path", "member", "settled", F.posexplode("rest").alias("rank", "token"))
     # The largest partner that could link through the pivot's shingles alone.
     reach = F.floor(F.col("common") * (100 + percent) / percent) - F.col("n")
     small = compared.select("path", "member", "settled", "n", "pivot_n", "common", reach.alias("reach"))
@@ -201,9 +253,12 @@ def next_pairs(compared: DataFrame, percent: int) -> DataFrame:
         F.when(F.col("n") < F.col("pivot_n"), F.col("n") - F.col("common")).otherwise(F.lit(FAR)).alias("rank"),
         F.lit(None).cast("bigint").alias("token"),
     )
-    rows = stored(again.unionByName(near).withColumn("path", F.xxhash64("path", F.coalesce("token", F.lit(0)))).drop("token"), JOB)
-    pivots = stored(meeting(rows, "path"), JOB)
-    return rows.join(pivots, "path").where("member <> pivot").select("path", "member", "pivot").distinct()
+    rows = again.unionByName(near).withColumn("place", F.xxhash64("path", F.coalesce("token", F.lit(0)))).drop("token")
+    # Most are alone at their place; they go before anything is sent for them.
+    busy = stored(repeated(rows, "place"), JOB)
+    rows = stored(maybe_member(rows, busy, "place").where("_maybe").drop("_maybe"), JOB)
+    pivots = stored(meeting(rows, "place"), JOB)
+    return rows.join(pivots, "place").where("member <> pivot").select("path", "member", "pivot").distinct()
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 5, percent: int = 80) -> DataFrame:
@@ -220,19 +275,28 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
     )
     filled = marked.where("n > 0")
     classes = stored(filled.groupBy("set", "n", "grp").agg(F.min("row").alias("row")), JOB)
-    pairs = stored(first_pairs(filled, classes), JOB)
 
-    needed = pairs.select(F.explode(F.array("member", "pivot")).alias("set")).distinct()
-    chosen = stored(classes.join(needed, "set", "left_semi").select("set", "n", "row"), JOB)
-    buckets = stored(membership(chosen.select(bucket_of("row").alias("bucket"))), JOB)
-    texts = maybe_member(rows.select("row", "text"), buckets, "row").where("_maybe").join(chosen, "row")
-    sets = stored(texts.select("set", "n", full_sets(F.col("text"), order, width).alias("tokens")), JOB)
+    def whole_sets(wanted: DataFrame) -> DataFrame:
+        """(set, n, tokens) of the sets in ``wanted``, each read from one document."""
+        chosen = stored(classes.join(wanted.distinct(), "set", "left_semi").select("set", "n", "row"), JOB)
+        buckets = membership(chosen.select(bucket_of("row").alias("bucket")))
+        texts = maybe_member(rows.select("row", "text"), buckets, "row").where("_maybe").join(chosen, "row")
+        return stored(texts.select("set", "n", full_sets(F.col("text"), order, width).alias("tokens")), JOB)
 
     links = []
+    pairs = stored(first_pairs(filled, classes), JOB)
     while not pairs.isEmpty():
-        compared = stored(compare(pairs, sets, percent), JOB)
+        buckets = membership(pairs.select(bucket_of("member").alias("bucket")))
+        heads = maybe_member(filled.select("set", "n", "length", "head"), buckets, "set").where("_maybe")
+        heads = heads.groupBy("set", "n", "length").agg(F.first("head").alias("head"))
+        pivots = whole_sets(pairs.select(F.col("pivot").alias("set")))
+        judged = stored(tell_apart(pairs, heads, pivots, percent), JOB)
+        alike = judged.where("not unlike").select("path", "member", "pivot")
+        members = whole_sets(alike.select(F.col("member").alias("set")))
+        close = pivots.join(alike.select(F.col("pivot").alias("set")).distinct(), "set", "left_semi")
+        compared = stored(compare(alike, members, close, percent), JOB)
         links.append(compared.where("settled").select(F.col("member").alias("u"), F.col("pivot").alias("v")))
-        pairs = stored(next_pairs(compared, percent), JOB)
+        pairs = stored(next_pairs(compared, judged.where("unlike"), percent), JOB)
     members = marked.select("row", "key", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("set")).alias("set"))
     if links:
         found = stored(connected_components(reduce(DataFrame.unionByName, links), JOB), JOB)

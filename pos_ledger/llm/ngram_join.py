@@ -13,7 +13,9 @@ size are one group there. The join never lists all pairs of a busy shingle:
    nobody meets. (Partners smaller than the pivot may do with its shingles
    alone; the few close enough for that meet again without it.)
 
-Only documents of comparable size meet, since the others cannot link. A member
+Only documents of comparable size meet, since the others cannot link, and a
+member leaves a place where it has seen too many rarer shingles of its own to
+link with even the smallest other. A member
 that shares little of its own prefix with the pivot is told apart by that
 alone; whole sets are read for pivots and for members that may link.
 
@@ -145,6 +147,11 @@ def full_sets(text: Column, order: Order, width: int) -> Column:
     return F.arrow_udf(batch, "array<bigint>").asNondeterministic()(text)
 
 
+def reach(percent: int) -> Column:
+    """The largest size of a partner that a member can link with if all ``rank`` shingles before this one are its own."""
+    return F.floor((F.col("n") - F.col("rank")) * (100 + percent) / percent) - F.col("n")
+
+
 def meeting(rows: DataFrame, *key: str) -> DataFrame:
     """Pivots of the places where different members meet, from (key..., member, rank, settled).
 
@@ -158,23 +165,27 @@ def meeting(rows: DataFrame, *key: str) -> DataFrame:
             F.max("member").alias("_high"),
             F.min(F.col("settled").cast("int")).alias("_settled"),
             F.min("rank").alias("_rank"),
+            F.min("n").alias("least"),
         )
         .where(f"_low < _high and _settled = 0 and _rank < {FAR}")
-        .select(*key, "pivot")
+        .select(*key, "pivot", "least")
     )
 
 
-def first_pairs(marked: DataFrame, classes: DataFrame) -> DataFrame:
+def first_pairs(marked: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     """(path, member, pivot) of different sets whose groups share a key, or are one group."""
     part = F.col("part")
     roles = F.array(F.struct("length", "band"), F.struct(F.col("shorter").alias("length"), (F.col("band") + 1).alias("band")))
-    keys = marked.select("grp", "head", F.explode(roles).alias("part"))
-    keys = keys.select("grp", part["band"].alias("band"), F.posexplode(F.slice("head", F.lit(1), part["length"].cast("int"))))
-    keys = keys.select(F.xxhash64("band", "col").alias("key"), F.col("grp").alias("member"), F.col("pos").alias("rank"))
-    met = keys.groupBy("key").agg(F.min_by("member", "rank").alias("pivot"), F.count("*").alias("n")).where("n > 1")
-    pivots = stored(met.select("key", "pivot"), JOB)
+    keys = marked.select("grp", "n", "head", F.explode(roles).alias("part"))
+    keys = keys.select("grp", "n", part["band"].alias("band"), F.posexplode(F.slice("head", F.lit(1), part["length"].cast("int"))))
+    keys = keys.select(F.xxhash64("band", "col").alias("key"), F.col("grp").alias("member"), F.col("pos").alias("rank"), "n")
+    met = keys.groupBy("key").agg(
+        F.min_by("member", "rank").alias("pivot"), F.min("n").alias("least"), F.count("*").alias("members")
+    )
+    pivots = stored(met.where("members > 1").select("key", "pivot", "least"), JOB)
     shared = stored(membership(pivots.select(bucket_of("key").alias("bucket"))), JOB)
-    met = maybe_member(keys.select("key", "member"), shared, "key").where("_maybe").join(pivots, "key")
+    met = maybe_member(keys.select("key", "member", "n", reach(percent).alias("reach")), shared, "key")
+    met = met.where("_maybe").join(pivots, "key").where("reach >= least")
     leads = stored(classes.groupBy("grp").agg(F.min("set").alias("lead"), F.max("set").alias("_last")), JOB)
     own = leads.where("lead < _last").select(F.col("grp").alias("member"), F.col("grp").alias("pivot"))
     groups = stored(met.select("member", "pivot").where("member <> pivot").unionByName(own).distinct(), JOB)
@@ -203,7 +214,7 @@ def tell_apart(pairs: DataFrame, heads: DataFrame, pivots: DataFrame, percent: i
         & (F.size("rest") >= F.col("length"))
     )
     return both.select(
-        "path", "member", "pivot", unlike.alias("unlike"), F.when(unlike, F.slice("rest", F.lit(1), F.col("length").cast("int"))).alias("rest")
+        "path", "member", "pivot", "n", unlike.alias("unlike"), F.when(unlike, F.slice("rest", F.lit(1), F.col("length").cast("int"))).alias("rest")
     )
 
 
@@ -228,12 +239,13 @@ def compare(pairs: DataFrame, sets: DataFrame, pivots: DataFrame, percent: int)
 
 def next_pairs(compared: DataFrame, unlike: DataFrame, percent: int) -> DataFrame:
     """Members that meet again under what the pivot lacks, or as partners smaller than the pivot."""
-    apart = unlike.select(F.xxhash64("path", "pivot").alias("path"), "member", F.lit(False).alias("settled"), "rest")
-    again = compared.select("path", "member", "settled", "rest").unionByName(apart)
-    again = again.select("path", "member", "settled", F.posexplode("rest").alias("rank", "token"))
+    apart = unlike.select(F.xxhash64("path", "pivot").alias("path"), "member", "n", F.lit(False).alias("settled"), "rest")
+    again = compared.select("path", "member", "n", "settled", "rest").unionByName(apart)
+    again = again.select("path", "member", "n", "settled", F.posexplode("rest").alias("rank", "token"))
+    again = again.withColumn("reach", reach(percent))
     # The largest partner that could link through the pivot's shingles alone.
-    reach = F.floor(F.col("common") * (100 + percent) / percent) - F.col("n")
-    small = compared.select("path", "member", "settled", "n", "pivot_n", "common", reach.alias("reach"))
+    through = F.floor(F.col("common") * (100 + percent) / percent) - F.col("n")
+    small = compared.select("path", "member", "settled", "n", "pivot_n", "common", through.alias("reach"))
     bounds = stored(
         small.groupBy("path")
         .agg(
@@ -249,7 +261,9 @@ def next_pairs(compared: DataFrame, unlike: DataFrame, percent: int) -> DataFram
     near = near.select(
         "path",
         "member",
+        "n",
         "settled",
+        "reach",
         F.when(F.col("n") < F.col("pivot_n"), F.col("n") - F.col("common")).otherwise(F.lit(FAR)).alias("rank"),
         F.lit(None).cast("bigint").alias("token"),
     )
@@ -258,7 +272,7 @@ def next_pairs(compared: DataFrame, unlike: DataFrame, percent: int) -> DataFram
     busy = stored(repeated(rows, "place"), JOB)
     rows = stored(maybe_member(rows, busy, "place").where("_maybe").drop("_maybe"), JOB)
     pivots = stored(meeting(rows, "place"), JOB)
-    return rows.join(pivots, "place").where("member <> pivot").select("path", "member", "pivot").distinct()
+    return rows.join(pivots, "place").where("member <> pivot and reach >= least").select("path", "member", "pivot").distinct()
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 5, percent: int = 80) -> DataFrame:
@@ -284,7 +298,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
         return stored(texts.select("set", "n", full_sets(F.col("text"), order, width).alias("tokens")), JOB)
 
     links = []
-    pairs = stored(first_pairs(filled, classes), JOB)
+    pairs = stored(first_pairs(filled, classes, percent), JOB)
     while not pairs.isEmpty():
         buckets = membership(pairs.select(bucket_of("member").alias("bucket")))
         heads = maybe_member(filled.select("set", "n", "length", "head"), buckets, "set").where("_maybe")

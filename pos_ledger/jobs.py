@@ -142,6 +142,12 @@ def daily_liquidity_by_cluster(spark: SparkSession, root: str) -> DataFrame:
     return liquidity.daily_liquidity(_wh(spark, root).fact, level="cluster")
 
 
+def daily_liquidity_by_region(spark: SparkSession, root: str) -> DataFrame:
+    """Daily cash in, payout and net need per region, for allocating cash between regions."""
+    wh = _wh(spark, root)
+    return liquidity.daily_liquidity_by_region(wh.fact, wh.agents, wh.geography)
+
+
 def liquidity_rollup(spark: SparkSession, root: str) -> DataFrame:
     """Daily liquidity for the network, each state and each cluster in one pass."""
     return liquidity.liquidity_rollup(_wh(spark, root).fact)
@@ -292,7 +298,7 @@ def heavy_hitter_terminals(spark: SparkSession, root: str) -> DataFrame:
 
 def stratified_audit_sample(spark: SparkSession, root: str) -> DataFrame:
     """Parameters: fraction 0.01 per state, fixed seed."""
-    sample = sketches.stratified_sample(_wh(spark, root).fact, fraction=AUDIT_SAMPLE_FRACTION, seed=AUDIT_SAMPLE_SEED)
+    sample = sketches.stratified_sample(_wh(spark, root).fact, fraction=AUDIT_SAMPLE_FRACTION, draw=sketches.stored_row_draw(AUDIT_SAMPLE_SEED))
     return sample.select("transaction_id", "transaction_date", "state", "terminal_id", "transaction_amount")
 
 

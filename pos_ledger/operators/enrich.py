@@ -41,6 +41,7 @@ def agent_lookup(agents: DataFrame, geography: DataFrame | None = None) -> DataF
             F.col("a.geo_id").alias("geo_id"),
             F.col("a.business_name").alias("business_name"),
         )
+        .hint("rebalance")
     )
     if geography is not None:
         lookup = with_geography(lookup, geography)
@@ -71,6 +72,7 @@ def customer_lookup(customers: DataFrame) -> DataFrame:
             F.col("c.kyc_status").alias("customer_kyc_status"),
             F.col("c.account_type").alias("account_type"),
         )
+        .hint("rebalance")
     )
 
 

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pos_ledger.operators.enrich import agent_lookup, geography_lookup
 from pos_ledger.schemas import SUM_MONEY
 
 WITHDRAWAL = 102
@@ -39,21 +40,29 @@ def liquidity_measures(with_withdrawals: bool = True) -> list[Column]:
 
 
 LEVEL_KEYS = {
-    "region": ["region"],
     "state": ["state"],
     "cluster": ["state", "location_cluster"],
 }
 
 
 def daily_liquidity(fact: DataFrame, level: str = "state") -> DataFrame:
-    """Per day and state (or state and cluster, or region): cash in, payout, net need, withdrawals.
-
-    ``region`` needs a fact with the region attached (see ``fact_with_dimensions``).
-    """
+    """Per day and state (or state and cluster): cash in, payout, net need, withdrawals."""
     keys = LEVEL_KEYS[level]
     return fact.groupBy("transaction_date", *keys).agg(*liquidity_measures())
 
 
+def daily_liquidity_by_region(fact: DataFrame, agents: DataFrame, geography: DataFrame) -> DataFrame:
+    """Per day and region of the terminal's agent: cash in, payout and net need.
+
+    Sums are taken per terminal first, so a busy terminal meets its agent as
+    one row a day.
+    """
+    by_terminal = fact.groupBy("transaction_date", "terminal_id").agg(*liquidity_measures(with_withdrawals=False))
+    regions = agent_lookup(agents).join(F.broadcast(geography_lookup(geography)), "geo_id", "left").select("terminal_id", "region")
+    total = [F.sum(c).cast(SUM_MONEY).alias(c) for c in ("cash_in", "payout", "net_need")]
+    return by_terminal.join(regions, "terminal_id", "left").groupBy("transaction_date", "region").agg(*total)
+
+
 def liquidity_rollup(fact: DataFrame) -> DataFrame:
     """Daily liquidity at network, state and (state, cluster) level in one aggregation.
 
@@ -204,6 +213,13 @@ SELECT transaction_date, state, location_cluster, {_LIQ},
 FROM fact_txn GROUP BY transaction_date, state, location_cluster
 """
 
+DAILY_LIQUIDITY_BY_REGION_SQL = f"""
+WITH a AS (SELECT terminal_id, arg_min(coalesce(geo_id, -1), agent_id) AS geo_id FROM dim_agents GROUP BY 1)
+SELECT transaction_date, region, {_LIQ}
+FROM fact_txn f LEFT JOIN a ON a.terminal_id = f.terminal_id LEFT JOIN dim_geography g ON g.geo_id = a.geo_id
+GROUP BY transaction_date, region
+"""
+
 LIQUIDITY_ROLLUP_SQL = f"""
 SELECT transaction_date, 'network' AS level, NULL AS state, NULL AS location_cluster, {_LIQ}
 FROM fact_txn GROUP BY transaction_date

@@ -20,6 +20,8 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -50,20 +52,27 @@ def new_run_id(kind: str = "manual", shard: str = "shard00000") -> str:
 
 
 class _Audit:
-    """Collects audit events for a run and appends them in one write."""
+    """Appends the audit events of a run, each step's as it ends."""
 
-    def __init__(self, spark: SparkSession, run_id: str):
-        self.spark, self.run_id, self.rows = spark, run_id, []
+    def __init__(self, spark: SparkSession, run_id: str, path: str, days: list):
+        self.spark, self.run_id, self.path, self.days = spark, run_id, path, days
 
-    def record(self, task: str, target: str, per_day: dict, started: dt.datetime, status: str = audit_log.SUCCESS):
-        created = dt.datetime.now(dt.timezone.utc)
-        for day, n in sorted(per_day.items()):
-            self.rows.append((self.run_id, day, task, target, n if status == audit_log.SUCCESS else None, status, created, started))
+    @contextmanager
+    def step(self, task: str, target: str) -> Iterator[dict]:
+        """Log ``task`` for every day: SUCCESS with the rows put into the dict, or FAILED if the step raises."""
+        started, per_day = _now(), {}
+        try:
+            yield per_day
+        except Exception:
+            self.write(task, target, {}, audit_log.FAILED, started)
+            raise
+        self.write(task, target, per_day, audit_log.SUCCESS, started)
 
-    def flush(self, path: str) -> None:
-        if self.rows:
-            self.spark.createDataFrame(self.rows, AUDIT_EVENT_SCHEMA).coalesce(1).write.mode("append").parquet(path)
-            self.rows = []
+    def write(self, task: str, target: str, per_day: dict, status: str, started: dt.datetime) -> None:
+        ended, ok = _now(), status == audit_log.SUCCESS
+        rows = [(self.run_id, d, task, target, per_day.get(d, 0) if ok else None, status, ended, started) for d in self.days]
+        if rows:
+            self.spark.createDataFrame(rows, AUDIT_EVENT_SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
 
 
 def _now():
@@ -125,67 +134,70 @@ def run_batch(
     logical_dates: list | None = None,
     run_id: str | None = None,
     register: bool = True,
+    archive_files: Callable[[list], dict] | None = None,
 ) -> BatchResult:
-    """Load the given logical dates of ``landing`` (all of them by default)."""
+    """Load the given logical dates of ``landing`` (all of them by default).
+
+    ``archive_files`` is called last with the days loaded, to put their files
+    away; it returns how many it moved for each day.
+    """
     ensure_checkpoint_dir(spark)
     run_id = run_id or new_run_id()
-    audit = _Audit(spark, run_id)
     if logical_dates is None:
         logical_dates = sinks.partition_values(landing, "logical_date")
     days = sorted(logical_dates)
+    audit = _Audit(spark, run_id, layout.audit, days)
     batch = landing.where(F.col("logical_date").isin(days))
 
-    started = _now()
     checks = check_dimensions(dims.agents, dims.customers, dims.geography, dims.txn_types).withColumn(
         "run_id", F.lit(run_id)
     )
     checks.coalesce(1).write.mode("append").parquet(layout.dimension_checks)
 
-    started = _now()
-    batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-    landed = sinks.partition_values(batch, "logical_date")
-    sinks.replace_days(batch.select(*LANDING_COLUMNS), layout.landing, days, present_days=landed)
-    batch.unpersist()
-    classified = classify_batch(stored_landing(spark, layout, days), dims).persist(StorageLevel.MEMORY_AND_DISK)
-    per_day = (
-        classified.groupBy("logical_date")
-        .agg(
-            F.count(F.lit(1)).alias("landing"),
-            F.count_if(F.col("status") == "SUCCESS").alias("staging"),
-            F.count_if(F.col("outcome") == REJECTED).alias("rejects"),
-            F.count_if(F.col("outcome") == ACCEPTED).alias("fact"),
+    with audit.step("load_landing", "landing") as rows:
+        landed = sinks.partition_values(batch, "logical_date")
+        sinks.replace_days(batch.select(*LANDING_COLUMNS), layout.landing, days, present_days=landed)
+        classified = classify_batch(stored_landing(spark, layout, days), dims).persist(StorageLevel.MEMORY_AND_DISK)
+        per_day = (
+            classified.groupBy("logical_date")
+            .agg(
+                F.count(F.lit(1)).alias("landing"),
+                F.count_if(F.col("status") == "SUCCESS").alias("staging"),
+                F.count_if(F.col("outcome") == REJECTED).alias("rejects"),
+                F.count_if(F.col("outcome") == ACCEPTED).alias("fact"),
+            )
+            .collect()
         )
-        .collect()
-    )
-    counts = {r["logical_date"]: r.asDict() for r in per_day}
-    audit.record("load_landing", "landing", {d: counts.get(d, {}).get("landing", 0) for d in days}, started)
-
-    started = _now()
+        counts = {r["logical_date"]: r.asDict() for r in per_day}
+        rows.update({d: c["landing"] for d, c in counts.items()})
 
     def with_rows(key: str) -> list:
         return [d for d in days if counts.get(d, {}).get(key, 0) > 0]
 
-    sinks.replace_days(
-        staging_of(classified), layout.staging, days, sort_by=("terminal_id",), present_days=with_rows("staging")
-    )
-    audit.record("build_staging", "staging", {d: counts.get(d, {}).get("staging", 0) for d in days}, started)
+    with audit.step("build_staging", "staging") as rows:
+        sinks.replace_days(
+            staging_of(classified), layout.staging, days, sort_by=("terminal_id",), present_days=with_rows("staging")
+        )
+        rows.update({d: c["staging"] for d, c in counts.items()})
 
-    started = _now()
-    sinks.replace_days(rejects_of(classified), layout.rejects, days, present_days=with_rows("rejects"))
-    audit.record("write_rejects", "rejects", {d: counts.get(d, {}).get("rejects", 0) for d in days}, started)
+    with audit.step("write_rejects", "rejects") as rows:
+        sinks.replace_days(rejects_of(classified), layout.rejects, days, present_days=with_rows("rejects"))
+        rows.update({d: c["rejects"] for d, c in counts.items()})
 
-    started = _now()
-    sinks.merge_fact(incoming_of(classified), layout.fact)
-    audit.record("merge_fact", "fact", {d: counts.get(d, {}).get("fact", 0) for d in days}, started)
+    with audit.step("merge_fact", "fact") as rows:
+        sinks.merge_fact(incoming_of(classified), layout.fact)
+        rows.update({d: c["fact"] for d, c in counts.items()})
     classified.unpersist()
 
     if register:
         from pos_ledger.plans.views import register_views
 
-        started = _now()
-        registered = register_views(spark, sinks.read_fact(spark, layout.fact), dims)
-        audit.record("refresh_views", "views", {d: len(registered) for d in days}, started)
-    audit.flush(layout.audit)
+        with audit.step("refresh_views", "views") as rows:
+            registered = register_views(spark, sinks.read_fact(spark, layout.fact), dims)
+            rows.update(dict.fromkeys(days, len(registered)))
+
+    with audit.step("archive_files", "archive") as rows:
+        rows.update(archive_files(days) if archive_files else {})
     return BatchResult(run_id, days, counts)
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pos_ledger.schemas import LANDING_FILE_COLUMNS, LANDING_FILE_SCHEMA
@@ -76,8 +76,9 @@ def read_landing_csv(spark: SparkSession, paths, logical_date: dt.date | None =
 
 
 def read_landing(spark: SparkSession, root: str, logical_date: dt.date) -> DataFrame:
-    """The day's landing files under ``root``, single or split; no file is an error."""
-    files = list_files(spark, landing_glob(root, logical_date))
+    """The day's landing files under ``root``, single, split or as exported; no file is an error."""
+    exported = f"{root.rstrip('/')}/logical_date={logical_date}/file=*"
+    files = list_files(spark, landing_glob(root, logical_date)) or list_files(spark, landing_glob(exported, logical_date))
     if not files:
         raise MissingLandingFiles(f"no landing file for {logical_date:%Y-%m-%d} under {root}")
     return read_landing_csv(spark, files, logical_date)
@@ -86,8 +87,9 @@ def read_landing(spark: SparkSession, root: str, logical_date: dt.date) -> DataF
 def write_landing(landing: DataFrame, root: str, parts: int = 3) -> DataFrame:
     """Export each day as exactly ``parts`` CSV files ``lnd_YYYYMMDD_k.csv`` with a header.
 
-    Rows go to file ``k`` by a hash of their content, so a rerun writes the
-    same split. The export is one Spark job: rows are shuffled by (day, k),
+    The rows of a day are dealt out in turn, in the order of their content, so
+    a day with at least ``parts`` rows fills every file and a corrected day
+    replaces all files of the earlier delivery. Rows are shuffled by (day, k),
     so each pair is written by exactly one task into its own partition
     folder ``logical_date=YYYY-MM-DD/file=k``. Those folders are replaced by
     dynamic partition overwrite, so a rerun leaves no stale file, and the
@@ -97,7 +99,8 @@ def write_landing(landing: DataFrame, root: str, parts: int = 3) -> DataFrame:
     """
     spark = landing.sparkSession
     content = F.xxhash64(*[F.col(c) for c in LANDING_FILE_COLUMNS], F.col("source_file"))
-    numbered = landing.withColumn("file", (F.pmod(content, F.lit(parts)) + 1).cast("int"))
+    place = F.row_number().over(Window.partitionBy("logical_date").orderBy(content))
+    numbered = landing.withColumn("file", ((place - 1) % parts + 1).cast("int"))
     (
         numbered.repartition("logical_date", "file")
         .select(*LANDING_FILE_COLUMNS, "logical_date", "file")

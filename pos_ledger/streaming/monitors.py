@@ -208,19 +208,36 @@ def hourly_liquidity(classified: DataFrame) -> DataFrame:
 
 
 def terminal_failure_windows(classified: DataFrame) -> DataFrame:
-    """Attempts and failures per terminal and hour (future-dated rows excluded)."""
+    """Attempts and failures per terminal and hour; rows rejected for a future time are left out.
+
+    Failed attempts are not validated, so some carry a time years ahead. They
+    count in their own hour, but the watermark follows a time capped at the
+    end of the row's logical date: one bad clock must not make every later
+    attempt too late. An hour seen on several days has a row for each
+    ``counted_in``; :func:`failure_alerts` adds them up.
+    """
+    day_end = F.expr("timestampadd(SECOND, 86399, CAST(logical_date AS TIMESTAMP_NTZ))")
     rows = classified.where(
         F.col("terminal_id").isNotNull()
         & F.col("created_at").isNotNull()
         & ~F.array_contains(F.col("reasons"), "future_timestamp")
-    ).withColumn("event_time", event_time()).withWatermark("event_time", LATENESS)
-    return rows.groupBy("terminal_id", F.window("event_time", WINDOW).alias("w")).agg(
+    )
+    rows = rows.withColumn("hour", F.date_trunc("HOUR", event_time())).withColumn("created_at", F.least("created_at", day_end))
+    rows = rows.withColumn("event_time", event_time()).withWatermark("event_time", LATENESS)
+    return rows.groupBy("terminal_id", "hour", F.window("event_time", WINDOW).alias("w")).agg(
         F.count(F.lit(1)).alias("attempts"),
         F.count_if(F.col("outcome") == NOT_SUCCESSFUL).alias("failed"),
-    ).select("terminal_id", wall_clock(F.col("w.start")).alias("window_start"), "attempts", "failed")
+    ).select(
+        "terminal_id",
+        wall_clock(F.col("hour")).alias("window_start"),
+        wall_clock(F.col("w.start")).alias("counted_in"),
+        "attempts",
+        "failed",
+    )
 
 
 def failure_alerts(windows: DataFrame, min_attempts: int = 10, rate: float = 0.5) -> DataFrame:
+    windows = windows.groupBy("terminal_id", "window_start").agg(F.sum("attempts").alias("attempts"), F.sum("failed").alias("failed"))
     return windows.where((F.col("attempts") >= min_attempts) & (F.col("failed") / F.col("attempts") > rate))
 
 
@@ -250,7 +267,7 @@ def reject_counts(classified: DataFrame) -> DataFrame:
 # Monitor name -> (aggregation, group keys, partition column of its result table).
 MONITORS = {
     "hourly_liquidity": (hourly_liquidity, ["window_start", "state"], "window_date"),
-    "terminal_failure_windows": (terminal_failure_windows, ["terminal_id", "window_start"], "window_date"),
+    "terminal_failure_windows": (terminal_failure_windows, ["terminal_id", "window_start", "counted_in"], "window_date"),
     "agent_running_totals": (agent_running_totals, ["agent_id"], None),
     "reject_counts": (reject_counts, ["logical_date", "reason"], "logical_date"),
 }

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pos_ledger.llm import best_fit, exact_dedup, language_id, ngram_join, quality_rules
+from pos_ledger.llm import best_fit, exact_dedup, frames, language_id, ngram_join, quality_rules
 from pos_ledger.sources.workspace import stored
 
 
@@ -55,6 +55,7 @@ STAGES = [
 
 def run(spark: SparkSession, root: str) -> DataFrame:
     """Apply all stages to the table ``documents`` under ``root``."""
+    frames.bound_batches(spark)
     docs = spark.read.parquet(f"{root}/documents.parquet")
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, root), f"pipeline/{name.replace(' ', '_')}")

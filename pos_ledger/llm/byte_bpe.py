@@ -18,8 +18,9 @@ from __future__ import annotations
 
 import base64
 import codecs
+import re
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -33,8 +34,15 @@ SPLIT_PATTERN = (
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
 
-#: States and split matches remembered at once, then forgotten and found anew.
-REMEMBERED = 600_000
+#: The same for texts of ASCII characters alone, which the standard library splits faster.
+ASCII_PATTERN = (
+    r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\t-\r A-Za-z0-9]+"
+    r"|[\t-\r ]+(?![^\t-\r ])|[\t-\r ]+"
+)
+
+#: States and split matches remembered at once (about 100 MB each), then forgotten and found anew.
+STATES_REMEMBERED = 100_000
+WORDS_REMEMBERED = 400_000
 
 #: Longer matches are read in pieces of so many bytes.
 PIECE = 4096
@@ -49,17 +57,33 @@ def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in (line.value.split() for line in lines)}
 
 
+class Words(dict):
+    """Ids of split matches, found when first asked for."""
+
+    def __init__(self, find: Callable[[str], bytes]):
+        self.find = find
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self.find(word)
+        if len(word) < 64:
+            self[word] = ids
+        return ids
+
+
 class Transducer:
     """Encodes byte strings by the ranks of a BPE vocabulary."""
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
-        self.token = {rank: token for token, rank in ranks.items()}
+        self.token = np.full(max(ranks.values()) + 1, b"", object)
+        for token, rank in ranks.items():
+            self.token[rank] = token
         self.begins = {token[:n] for token in ranks for n in range(1, len(token))}
         self.edges: dict[tuple[int, bool], list[tuple[bytes, int]]] = {}
         self.tolerated: dict[tuple[int, int], bool] = {}
         self.split = regex.compile(SPLIT_PATTERN)
-        self.words: dict[str, bytes] = {}
+        self.split_ascii = re.compile(ASCII_PATTERN)
+        self.words = Words(self.encode_word)
         self.forget()
 
     def forget(self) -> None:
@@ -165,9 +189,9 @@ class Transducer:
 
     def encode_word(self, word: str) -> bytes:
         """Ids, as 32-bit integers, of one match of the split pattern."""
-        if len(self.states) > REMEMBERED:
+        if len(self.states) > STATES_REMEMBERED:
             self.forget()
-        if len(self.words) > REMEMBERED:
+        if len(self.words) > WORDS_REMEMBERED:
             self.words.clear()
         data = word.encode()
         whole = self.ranks.get(data)
@@ -178,27 +202,20 @@ class Transducer:
             found = self.path(ends, len(ends))
         else:
             found = list(self.encode_stream(data[k : k + PIECE] for k in range(0, len(data), PIECE)))
-        ids = array("i", found).tobytes()
-        if len(word) < 64:
-            self.words[word] = ids
-        return ids
+        return array("i", found).tobytes()
 
     def encode(self, text: str) -> np.ndarray:
         """Ids of a whole text."""
-        words = self.split.findall(text) if len(text) < 1 << 22 else (m[0] for m in self.split.finditer(text))
-        known = self.words.get
-        return np.frombuffer(b"".join(known(word) or self.encode_word(word) for word in words), np.int32)
+        split = self.split_ascii if text.isascii() else self.split
+        words = split.findall(text) if len(text) < 1 << 22 else (m[0] for m in split.finditer(text))
+        return np.frombuffer(b"".join(map(self.words.__getitem__, words)), np.int32)
 
-    def decode(self, ids: Iterable[int], piece: int = 4096) -> Iterator[str]:
+    def decode(self, ids: np.ndarray, piece: int = 4096) -> Iterator[str]:
         """Text of a stream of ids. A character cut in two waits for its other half; broken ones become U+FFFD."""
         reader = codecs.getincrementaldecoder("utf-8")("replace")
-        waiting = []
-        for token in ids:
-            waiting.append(self.token[token])
-            if len(waiting) == piece:
-                yield reader.decode(b"".join(waiting))
-                waiting.clear()
-        yield reader.decode(b"".join(waiting), final=True)
+        for start in range(0, len(ids), piece):
+            yield reader.decode(b"".join(self.token[ids[start : start + piece]]))
+        yield reader.decode(b"", final=True)
 
 
 WORKER: dict[int, Transducer] = {}
@@ -230,6 +247,6 @@ def decode(ids: Column, ranks) -> Column:
 
     def batch(rows: pa.Array) -> pa.Array:
         made = in_worker(ranks.value)
-        return pa.array(["".join(made.decode(r.as_py())) if r.is_valid else None for r in rows], pa.string())
+        return pa.array(["".join(made.decode(r.values.to_numpy())) if r.is_valid else None for r in rows], pa.string())
 
     return F.arrow_udf(batch, "string").asNondeterministic()(ids)

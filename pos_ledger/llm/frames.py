@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pos_ledger.sources.workspace import stored
@@ -10,6 +10,14 @@ from pos_ledger.sources.workspace import stored
 #: Membership filters have this many buckets, whatever the size of the set: 2 MB of bits when all are used.
 FILTER_BITS = 24
 
+#: Bytes of rows that a Python worker is sent at once; a longer row goes alone.
+BATCH_BYTES = 8 << 20
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Send texts to Python workers by bytes, not rows, so that long texts take no more memory than short ones."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+
 
 def table_scan(df: DataFrame, job: str) -> DataFrame:
     """``df`` itself if it is a plain file table, else its stored copy.

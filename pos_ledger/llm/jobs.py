@@ -24,6 +24,7 @@ from pos_ledger.llm import (
     toxicity,
     url_filter,
 )
+from pos_ledger.llm.frames import bound_batches
 
 URL_RULES = {
     "org/": "allow",
@@ -35,6 +36,7 @@ URL_RULES = {
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    bound_batches(spark)
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 

@@ -16,6 +16,8 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable
+from functools import lru_cache
+from itertools import islice
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -31,11 +33,11 @@ OPEN, CLOSE = "<|im_start|>", "<|im_end|>"
 
 def escape(text: str) -> str:
     """Make control strings harmless: every ``<|`` gets a backslash between, and those that have some get one more."""
-    return re.sub(r"<(\\*)\|", r"<\1\\|", text)
+    return re.sub(r"<(\\*)\|", r"<\1\\|", text) if "<" in text else text
 
 
 def unescape(text: str) -> str:
-    return re.sub(r"<(\\*)\\\|", r"<\1|", text)
+    return re.sub(r"<(\\*)\\\|", r"<\1|", text) if "<" in text else text
 
 
 def marked_turns(turns: list[Turn], opening: str | None = None) -> str:
@@ -44,10 +46,12 @@ def marked_turns(turns: list[Turn], opening: str | None = None) -> str:
     return "".join(f"{OPEN}{escape_role(role)}\n{escape(text)}{CLOSE}\n" for role, text in turns) + head
 
 
+@lru_cache(maxsize=256)
 def escape_role(role: str) -> str:
     return escape(role.replace("\\", "\\\\").replace("\n", "\\n"))
 
 
+@lru_cache(maxsize=256)
 def unescape_role(role: str) -> str:
     return re.sub(r"\\(.)", lambda m: "\n" if m[1] == "n" else m[1], unescape(role))
 
@@ -94,6 +98,12 @@ def conversations(turns: DataFrame, conv_id: str = "conv_id") -> DataFrame:
     return turns.groupBy(F.col(conv_id).alias("conv_id")).agg(F.sort_array(F.collect_list(said)).alias("turns"))
 
 
+def turns_of(rows: pa.ListArray) -> list[list[Turn]]:
+    """The turns of each conversation, read column by column."""
+    said = zip(*(rows.flatten().field(name).to_pylist() for name in ("role", "text")), strict=True)
+    return [list(islice(said, n)) for n in rows.value_lengths().to_pylist()]
+
+
 def format_conversations(
     turns: DataFrame, template: Template = marked_turns, learn: tuple[str, ...] = ("assistant",)
 ) -> DataFrame:
@@ -106,8 +116,7 @@ def format_conversations(
 
     def batch(rows: pa.Array) -> pa.Array:
         found = []
-        for said in rows.to_pylist():
-            said = [(t["role"], t["text"]) for t in said]
+        for said in turns_of(rows):
             text, spans = render_turns(said, template)
             loss = spans and [
                 {"start": s.text_start, "end": s.text_end} for (role, _), s in zip(said, spans, strict=True) if role in learn

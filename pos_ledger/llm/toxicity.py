@@ -14,7 +14,9 @@ gets it; without any labels every score is near 0.
 
 from __future__ import annotations
 
+import math
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -41,9 +43,9 @@ IDENTITY_TERMS = tuple(
 )
 
 #: At most about this many labelled texts are read for training.
-TRAINING_TEXTS = 12_000
+TRAINING_TEXTS = 6_000
 #: Features kept, and the texts that must have one.
-FEATURES = 4_096
+FEATURES = 2_048
 LEAST_TEXTS = 5
 PREFIXES = (4, 6)
 
@@ -59,57 +61,64 @@ def features(words: set[str]) -> set[str]:
     return {f for word in words for f in word_features(word)}
 
 
-def counterfactuals(words: set[str]) -> list[set[str]]:
-    """The words with one mention of a group swapped for each other mention of its kind."""
-    return [(words - {w}) | {other} for w in sorted(words & SWAPS.keys()) for other in SWAPS[w]]
+def coded(words: set[str], index: dict[str, int]) -> tuple[list[int], list[tuple[list[int], list[int]]]]:
+    """The features of a text, and how they change when one mention of a group is swapped for each other of its kind."""
+    held = Counter(index[f] for word in words for f in word_features(word) if f in index)
+
+    def own(word: str) -> set[int]:
+        return {index[f] for f in word_features(word) if f in index}
+
+    swaps = [
+        (sorted(f for f in own(word) - own(other) if held[f] == 1), sorted(f for f in own(other) if f not in held))
+        for word in sorted(words & SWAPS.keys())
+        for other in SWAPS[word]
+    ]
+    return sorted(held), swaps
 
 
 @dataclass
 class Classifier:
     intercept: float
     weights: dict[str, float]
-    by_word: dict[str, float] = field(default_factory=dict)
+    #: The weighted features of words seen so far, kept for the next texts.
+    by_word: dict[str, tuple[str, ...]] = field(default_factory=dict)
 
     def score(self, text: str | None) -> float:
-        words = self.known(set(WORD.findall((text or "").lower()))) if self.weights else set()
-        z = self.intercept + sum(self.weights[f] for f in features(words) & self.weights.keys())
-        return float(1 / (1 + np.exp(-np.clip(z, -30, 30))))
-
-    def known(self, words: set[str]) -> set[str]:
-        """Those words that have a feature with a weight; answers are kept for the next texts."""
+        words = set(WORD.findall((text or "").lower())) if self.weights else set()
         if len(self.by_word) > 400_000:
             self.by_word.clear()
-        for word in words - self.by_word.keys():
-            self.by_word[word] = any(f in self.weights for f in word_features(word))
-        return {w for w in words if self.by_word[w]}
+        for word in words:
+            if word not in self.by_word:
+                self.by_word[word] = tuple(f for f in word_features(word) if f in self.weights)
+        found = set().union(*map(self.by_word.__getitem__, words))
+        z = math.fsum([self.intercept, *map(self.weights.__getitem__, found)])
+        return 1 / (1 + math.exp(-min(max(z, -30.0), 30.0)))
 
 
 def fit(
     rows: list[tuple[list[int], int]], swaps: list[tuple[list[int], list[int]]], size: int, fairness: float = 10.0
 ) -> tuple[float, np.ndarray]:
     """Logistic regression over present features, with ``fairness`` times the squared score change of each swap."""
-    at = np.repeat(np.arange(len(rows)), [len(r[0]) for r in rows])
-    what = np.array([f for r in rows for f in r[0]], np.int64)
-    label = np.array([r[1] for r in rows], float)
-    pair = np.repeat(np.arange(len(swaps)), [len(a) + len(b) for a, b in swaps])
-    changed = np.array([f for a, b in swaps for f in (*a, *b)], np.int64)
-    sign = np.array([s for a, b in swaps for s in (*[1.0] * len(a), *[-1.0] * len(b))])
-    weights, intercept = np.zeros(size), 0.0
-    moment, spread, b_moment, b_spread = np.zeros(size), np.zeros(size), 0.0, 0.0
+    present = np.zeros((len(rows), size + 1), np.float32)
+    present[:, size] = 1
+    for row, (own, _) in zip(present, rows, strict=True):
+        row[own] = 1
+    label = np.array([r[1] for r in rows], np.float32)
+    # Most texts change in the same few ways.
+    ways = Counter((tuple(gone), tuple(new)) for gone, new in swaps)
+    change = np.zeros((len(ways), size + 1), np.float32)
+    for row, (gone, new) in zip(change, ways, strict=True):
+        row[list(gone)], row[list(new)] = 1, -1
+    often = 2 * fairness * np.array(list(ways.values()), np.float32) / max(len(swaps), 1)
+    decay = np.append(np.full(size, 1e-5, np.float32), np.float32(0))
+    weights, moment, spread = np.zeros((3, size + 1), np.float32)
     for step in range(1, 401):
-        z = intercept + np.bincount(at, weights[what], len(rows))
-        error = (1 / (1 + np.exp(-np.clip(z, -30, 30))) - label) / len(rows)
-        slope = np.bincount(what, error[at], size) + 1e-5 * weights
-        if swaps:
-            delta = np.bincount(pair, sign * weights[changed], len(swaps)) / len(swaps)
-            slope += 2 * fairness * np.bincount(changed, sign * delta[pair], size)
-        b_slope = error.sum()
+        error = (1 / (1 + np.exp(-np.clip(present @ weights, -30, 30))) - label) / len(rows)
+        slope = error @ present + decay * weights + (often * (change @ weights)) @ change
         moment, spread = 0.9 * moment + 0.1 * slope, 0.99 * spread + 0.01 * slope**2
-        b_moment, b_spread = 0.9 * b_moment + 0.1 * b_slope, 0.99 * b_spread + 0.01 * b_slope**2
         rate = 0.05 * np.sqrt(1 - 0.99**step) / (1 - 0.9**step)
-        weights -= rate * moment / (np.sqrt(spread) + 1e-9)
-        intercept -= rate * b_moment / (np.sqrt(b_spread) + 1e-9)
-    return float(intercept), weights
+        weights = weights - np.float32(rate) * moment / (np.sqrt(spread) + np.float32(1e-9))
+    return float(weights[size]), weights[:size]
 
 
 def training_sample(docs: DataFrame, labels: DataFrame, key: str, label: str, text: str) -> DataFrame:
@@ -163,16 +172,14 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", label: str =
     def indexed(lists: pa.Array) -> pa.Array:
         found = []
         for ws in map(set, lists.to_pylist()):
-            own = {index[f] for f in features(ws) & index.keys()}
-            others = [{index[f] for f in features(c) & index.keys()} for c in counterfactuals(ws)]
-            gone, new = [sorted(own - o) for o in others], [sorted(o - own) for o in others]
-            found.append({"own": sorted(own), "gone": gone, "new": new})
+            own, swaps = coded(ws, index)
+            found.append({"own": own, "gone": [gone for gone, _ in swaps], "new": [new for _, new in swaps]})
         return pa.array(found, kind)
 
     ints = pa.list_(pa.int32())
     kind = pa.struct([("own", ints), ("gone", pa.list_(ints)), ("new", pa.list_(ints))])
-    coded = F.arrow_udf(indexed, "struct<own: array<int>, gone: array<array<int>>, new: array<array<int>>>")("words")
-    rows = sample.select("label", coded.alias("f")).collect()
+    numbered = F.arrow_udf(indexed, "struct<own: array<int>, gone: array<array<int>>, new: array<array<int>>>")("words")
+    rows = sample.select("label", numbered.alias("f")).collect()
     intercept, weights = fit(
         [(r.f.own, r.label) for r in rows], [s for r in rows for s in zip(r.f.gone, r.f.new, strict=True)], len(names)
     )

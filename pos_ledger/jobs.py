@@ -121,7 +121,8 @@ def agent_daily_scorecard(spark: SparkSession, root: str) -> DataFrame:
 def regional_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Per location: agents, attempts per agent and failure rate, including unserved locations."""
     wh = _wh(spark, root)
-    return landing_reports.regional_coverage(classified_landing(wh), wh.agents, wh.geography)
+    attempts = enrich_ops.with_agent(parse_landing(wh.landing), wh.agents)
+    return landing_reports.regional_coverage(attempts, wh.agents, wh.geography)
 
 
 def terminal_risk(spark: SparkSession, root: str) -> DataFrame:
@@ -589,11 +590,11 @@ def load_dimensions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def refresh_views(spark: SparkSession, root: str) -> DataFrame:
-    """Register the business views over the stored tables; list them with their columns."""
+    """Register the business views over the stored tables; list them with their columns and row counts."""
     from pos_ledger.plans.views import register_views, view_catalog
 
     wh = _wh(spark, root)
-    names = register_views(spark, wh.fact, wh.dims, as_of=DORMANCY_AS_OF)
+    names = register_views(spark, wh.fact, wh.dims, as_of=DORMANCY_AS_OF, landing=wh.landing)
     return view_catalog(spark, names)
 
 

@@ -138,19 +138,20 @@ def agent_daily_scorecard(classified: DataFrame) -> DataFrame:
     )
 
 
-def regional_coverage(classified: DataFrame, agents: DataFrame, geography: DataFrame) -> DataFrame:
+def regional_coverage(landing: DataFrame, agents: DataFrame, geography: DataFrame) -> DataFrame:
     """Per location: agents, attempts, failures, attempts per agent, failure rate.
 
-    Every location appears, including those no agent serves. Expects
-    ``classified`` to carry the agent lookup (``geo_id``).
+    Every location appears, including those no agent serves. ``landing`` is
+    parsed landing with the agent lookup (``geo_id``); an attempt's status
+    alone tells whether it failed, so duplicates need not be found.
     """
     agent_counts = agents.where(F.col("geo_id").isNotNull()).groupBy("geo_id").agg(F.count(F.lit(1)).alias("agents"))
     attempts = (
-        classified.where(F.col("geo_id").isNotNull())
+        landing.where(F.col("geo_id").isNotNull())
         .groupBy("geo_id")
         .agg(
             F.count(F.lit(1)).alias("attempts"),
-            F.count_if(F.col("outcome") == NOT_SUCCESSFUL).alias("failed"),
+            F.count_if(~F.col("status").eqNullSafe("SUCCESS")).alias("failed"),
         )
     )
     return (

@@ -84,13 +84,10 @@ def load_landing(landing: DataFrame, layout: TableLayout, days: list) -> None:
     sinks.replace_days(landing.select(*LANDING_COLUMNS), layout.landing, days)
 
 
-def stored_landing(spark: SparkSession, layout: TableLayout, days: list) -> DataFrame:
-    return (
-        spark.read.schema(LANDING_SCHEMA)
-        .parquet(layout.landing)
-        .where(F.col("logical_date").isin(days))
-        .select(*LANDING_COLUMNS)
-    )
+def stored_landing(spark: SparkSession, layout: TableLayout, days: list | None = None) -> DataFrame:
+    """Landing rows of ``days``, or of all days still kept."""
+    landing = spark.read.schema(LANDING_SCHEMA).parquet(layout.landing).select(*LANDING_COLUMNS)
+    return landing if days is None else landing.where(F.col("logical_date").isin(days))
 
 
 def classify_batch(landing: DataFrame, dims: Dimensions) -> DataFrame:
@@ -193,7 +190,9 @@ def run_batch(
         from pos_ledger.plans.views import register_views
 
         with audit.step("refresh_views", "views") as rows:
-            registered = register_views(spark, sinks.read_fact(spark, layout.fact), dims)
+            registered = register_views(
+                spark, sinks.read_fact(spark, layout.fact), dims, as_of=max(days, default=None), landing=stored_landing(spark, layout)
+            )
             rows.update(dict.fromkeys(days, len(registered)))
 
     with audit.step("archive_files", "archive") as rows:

@@ -8,14 +8,21 @@ filters on the view reach the fact's date partitions.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pos_ledger.operators import agents, commission, customers, enrich, liquidity
+from pos_ledger.operators import agents, commission, customers, enrich, landing_reports, liquidity
+from pos_ledger.operators.parse import parse_landing
+from pos_ledger.plans.daily_load import classify_batch
 from pos_ledger.sources.tables import Dimensions
 
 
-def business_views(fact: DataFrame, dims: Dimensions, as_of: dt.date | None = None) -> dict[str, DataFrame]:
+def business_views(
+    fact: DataFrame, dims: Dimensions, as_of: dt.date | None = None, landing: DataFrame | None = None
+) -> dict[str, DataFrame]:
+    """Views by name; dormancy needs the day ``as_of``, terminal risk and coverage need raw ``landing``."""
     views = {
         "fact_txn": fact,
         "dim_agents": dims.agents,
@@ -36,18 +43,30 @@ def business_views(fact: DataFrame, dims: Dimensions, as_of: dt.date | None = No
     }
     if as_of is not None:
         views["v_dormant_agents"] = agents.dormant_agents(fact, dims.agents, as_of)
+    if landing is not None:
+        views["v_terminal_risk"] = landing_reports.terminal_risk(classify_batch(landing, dims))
+        attempts = enrich.with_agent(parse_landing(landing), dims.agents)
+        views["v_regional_coverage"] = landing_reports.regional_coverage(attempts, dims.agents, dims.geography)
     return views
 
 
-def register_views(spark: SparkSession, fact: DataFrame, dims: Dimensions, as_of: dt.date | None = None) -> list[str]:
+def register_views(
+    spark: SparkSession, fact: DataFrame, dims: Dimensions, as_of: dt.date | None = None, landing: DataFrame | None = None
+) -> list[str]:
     """Create or replace every business view; returns their names."""
-    views = business_views(fact, dims, as_of)
+    views = business_views(fact, dims, as_of, landing)
     for name, df in views.items():
         df.createOrReplaceTempView(name)
     return sorted(views)
 
 
 def view_catalog(spark: SparkSession, names: list[str]) -> DataFrame:
-    """The registered views with their columns, as a small table."""
-    rows = [(n, ", ".join(spark.table(n).columns)) for n in names]
-    return spark.createDataFrame(rows, "view_name string, columns string")
+    """The registered views with their columns and the rows that each returns."""
+    views = [(name, spark.table(name)) for name in names]
+    counted = [
+        view.agg(F.count(F.lit(1)).alias("n_rows")).select(
+            F.lit(name).alias("view_name"), F.lit(", ".join(view.columns)).alias("columns"), "n_rows"
+        )
+        for name, view in views
+    ]
+    return reduce(DataFrame.unionByName, counted)

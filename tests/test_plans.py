@@ -46,6 +46,7 @@ def test_registered_views_answer_sql(spark, sf0001):
     catalog = jobs.refresh_views(spark, sf0001)
     names = {r["view_name"] for r in catalog.collect()}
     assert {"fact_txn", "v_daily_liquidity_by_state", "v_top_terminals", "v_dormant_agents"} <= names
+    assert {"v_terminal_risk", "v_regional_coverage"} <= names
     via_sql = spark.sql("SELECT * FROM v_daily_liquidity_by_state")
     assert spark_rows(via_sql) == spark_rows(jobs.daily_liquidity_by_state(spark, sf0001))
     assert spark_rows(spark.sql("SELECT * FROM v_top_terminals")) == spark_rows(jobs.top_terminals(spark, sf0001))

@@ -1,8 +1,10 @@
 """The text operators on small made-up rows, odd ones included, against brute force and public libraries."""
 
 import hashlib
+import math
 import os
 import random
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import pytest
@@ -216,6 +218,65 @@ def test_language_model_scores_odd_rows(docs, none):
     assert suffix_tree.score_texts(none, none).count() == 0
 
 
+def brute_force_scores(texts, training):
+    """The same tree with plain dictionaries; a context is a tuple of words."""
+    counts = Counter()
+    for text in training:
+        words = [*normal(text).split(), b""]
+        for k in range(1, len(words) + 1):
+            counts.update(tuple(words[k - size : k]) for size in range(1, min(k, suffix_tree.DEPTH + 1) + 1))
+    root = {s[0]: n for s, n in counts.items() if len(s) == 1}
+    followers = defaultdict(dict)
+    for s, n in counts.items():
+        if len(s) > 1:
+            followers[s[:-1]][s[-1]] = n
+    kept = {}
+
+    def share(context, word):
+        if not context:
+            unknown = suffix_tree.DISCOUNT * len(root)
+            return (root[word] - suffix_tree.DISCOUNT if word in root else unknown) / sum(root.values())
+        below = share(context[1:], word)
+        if context not in kept:
+            return below
+        after = kept[context]
+        seen = after.get(word, 0)
+        rest = len(after) / sum(after.values()) * below
+        return rest + (seen - 1) / sum(after.values()) if seen > 1 else rest
+
+    for context in sorted(followers, key=len):
+        after = followers[context]
+        before = {w: share(context[1:], w) for w in after}
+        kept[context] = after
+        # A follower seen once is worth what the ending gives it, less the discount.
+        if sum(n * math.log2(share(context, w) / before[w]) for w, n in after.items()) < suffix_tree.LEAST_GAIN:
+            del kept[context]
+    assert {len(c) for c in kept} == set(range(1, suffix_tree.DEPTH + 1))
+    out = []
+    for text in texts:
+        words = [*normal(text).split(), b""]
+        out.append(sum(math.log10(share(tuple(words[max(0, k - suffix_tree.DEPTH) : k]), w)) for k, w in enumerate(words)))
+    return out
+
+
+@pytest.mark.parametrize("slots", [1 << 20, 8])
+def test_language_model_judges_each_word_by_its_longest_kept_context(spark, monkeypatch, slots):
+    monkeypatch.setattr(suffix_tree, "FREQUENT", slots)
+    # Made-up sentences whose next word depends on one, two or three words before it.
+    rng = random.Random(5)
+    texts = []
+    for _ in range(300):
+        a, b, c = (rng.randrange(2) for _ in range(3))
+        told = [("no", "yes")[a], ("red", "blue")[b], ("up", "down")[c], WORDS[a ^ b ^ c], WORDS[4 + c]]
+        texts.append(" ".join([*rng.choices(WORDS, k=3), *told]))
+    asked = [*texts[:40], "up red no", "no red up amber", "no red up brook", "amber up red no", "never seen", "", None]
+    frame = spark.createDataFrame(list(enumerate(asked)), "doc_id bigint, text string")
+    training = spark.createDataFrame([(t,) for t in texts], "text string")
+    got = {r.doc_id: r.score for r in suffix_tree.score_texts(frame, training).collect()}
+    assert [got[k] for k in range(len(asked))] == pytest.approx(brute_force_scores(asked, texts))
+    assert got[41] > got[42] + 0.5 and abs(got[41] - got[43]) > 0.1
+
+
 def test_language_model_beats_unigrams_on_held_out_documents(spark, sf0001):
     totals = jobs.language_model_scores(spark, sf0001).where("held_out").agg(F.sum("score"), F.sum("base_score")).first()
     assert totals[0] > totals[1]

@@ -277,6 +277,14 @@ def test_language_model_judges_each_word_by_its_longest_kept_context(spark, monk
     assert got[41] > got[42] + 0.5 and abs(got[41] - got[43]) > 0.1
 
 
+def test_language_model_keeps_contexts_that_are_rare_in_a_large_corpus(spark):
+    common = spark.range(3).select(F.repeat(F.lit("amber brook cedar delta "), 250_000).alias("text"))
+    rare = spark.range(20).select(F.lit("jetty knoll").alias("text")).unionAll(spark.range(20).select(F.lit("larch").alias("text")))
+    asked = spark.createDataFrame([(0, "jetty knoll"), (1, "jetty larch")], "doc_id bigint, text string")
+    got = {r.doc_id: r.score for r in suffix_tree.score_texts(asked, common.unionAll(rare)).collect()}
+    assert got[0] > got[1] + 3
+
+
 def test_language_model_beats_unigrams_on_held_out_documents(spark, sf0001):
     totals = jobs.language_model_scores(spark, sf0001).where("held_out").agg(F.sum("score"), F.sum("base_score")).first()
     assert totals[0] > totals[1]

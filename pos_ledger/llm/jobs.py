@@ -15,8 +15,11 @@ from pyspark.sql import functions as F
 from pos_ledger.llm import (
     best_fit,
     byte_bpe,
+    centroids,
     chat_format,
+    decontaminate,
     exact_dedup,
+    fill_in_middle,
     language_id,
     ngram_join,
     quality_rules,
@@ -154,3 +157,41 @@ def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
         base_failed.alias("base_failed"),
         (~base_failed & quality_rules.passes("full-1")).alias("kept"),
     )
+
+
+def middle_examples(spark: SparkSession, root: str) -> DataFrame:
+    """Every document as a fill-in-the-middle example; digests of it and of the text turned back."""
+    made = fill_in_middle.fill_in_middle(table(spark, root, "documents"))
+    return made.select(
+        "doc_id",
+        *(f"example.{c}" for c in ("n", "form", "prefix_chars", "middle_chars")),
+        F.sha2("example.text", 256).alias("output_sha256"),
+        F.sha2(fill_in_middle.original(F.col("example")), 256).alias("restored_sha256"),
+    )
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Which documents hold ten consecutive words of a test item, how many words of theirs, and of which items."""
+    found = decontaminate.find_leaks(table(spark, root, "documents"), table(spark, root, "benchmark"))
+    return found.select(
+        "doc_id",
+        "leaks.n_words",
+        "leaks.n_hit",
+        F.size("leaks.items").cast("bigint").alias("n_items"),
+        F.sha2(F.array_join("leaks.items", ","), 256).alias("items_sha256"),
+        (F.col("leaks.n_hit") > 0).alias("contaminated"),
+    )
+
+
+def vector_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """The cluster of every embedding after three rounds, with the inertia of its cluster and of all."""
+    assigned, found = centroids.cluster_vectors(table(spark, root, "embeddings"))
+    total = found.agg(F.sum("inertia").alias("_all"))
+    named = found.crossJoin(total).select(
+        "cluster",
+        F.col("inertia").alias("cluster_inertia"),
+        F.col("_all").alias("inertia"),
+        F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256"),
+    )
+    columns = ("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+    return assigned.join(F.broadcast(named), "cluster").select(*columns)

@@ -13,6 +13,7 @@ import datetime as dt
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pos_ledger.operators import (
     agents as agent_views,
@@ -29,6 +30,7 @@ from pos_ledger.operators import (
     sketches,
 )
 from pos_ledger.operators.parse import PARSED_COLUMNS, parse_landing
+from pos_ledger.schemas import FACT_COLUMNS
 from pos_ledger.sources.tables import Warehouse
 
 # Schedule defaults.
@@ -274,6 +276,12 @@ def velocity_bursts(spark: SparkSession, root: str) -> DataFrame:
     return customer_views.velocity_bursts(_wh(spark, root).fact, span_minutes=10, min_count=5)
 
 
+def kyc_upgrade_candidates(spark: SparkSession, root: str) -> DataFrame:
+    """Customers without approved KYC whose total value reaches the median of the approved ones."""
+    wh = _wh(spark, root)
+    return customer_views.kyc_upgrade_candidates(wh.fact, wh.customers)
+
+
 # ---- approximate views ----------------------------------------------------
 
 
@@ -389,36 +397,95 @@ def _layout(spark: SparkSession, job: str):
     return TableLayout(new_run_folder(spark, job))
 
 
-def _seed_fact(wh: Warehouse, layout) -> None:
-    """Store the fact as earlier loads left it, as a new date-partitioned table."""
+def copy_touched_dates(wh: Warehouse, layout) -> list[dt.date]:
+    """Store those dates of the fact that the landing can touch, ready to be written to; returns them."""
     from pos_ledger.sources import sinks
 
-    sinks.write_fact(wh.fact, layout.fact, dynamic=False)
+    created = parse_landing(wh.landing).select(F.to_date("created_at").alias("created"))
+    dates = sinks.partition_values(created, "created")
+    sinks.write_fact(wh.fact.where(F.col("transaction_date").isin(dates)), layout.fact, dynamic=False)
+    return dates
+
+
+def with_untouched_dates(wh: Warehouse, layout, dates: list[dt.date]) -> DataFrame:
+    """The whole fact: the stored dates as they are now, and all others from where they have always been."""
+    from pos_ledger.sources import sinks
+
+    untouched = ~F.coalesce(F.col("transaction_date").isin(dates), F.lit(False))
+    return wh.fact.where(untouched).select(*FACT_COLUMNS).unionByName(sinks.read_fact(wh.spark, layout.fact))
 
 
 def daily_load(spark: SparkSession, root: str) -> DataFrame:
     """Load every landing date into the fact (validated, deduplicated, merged); return the fact."""
     from pos_ledger.plans.daily_load import run_batch
-    from pos_ledger.sources import sinks
 
     wh = _wh(spark, root)
     layout = _layout(spark, "daily_load")
-    _seed_fact(wh, layout)
+    dates = copy_touched_dates(wh, layout)
     run_batch(spark, wh.landing, wh.dims, layout)
-    return sinks.read_fact(spark, layout.fact)
+    return with_untouched_dates(wh, layout, dates)
 
 
 def backfill_rerun(spark: SparkSession, root: str) -> DataFrame:
     """Backfill all landing dates in one call, then rerun it; return the fact after the rerun."""
     from pos_ledger.plans.daily_load import run_batch
-    from pos_ledger.sources import sinks
 
     wh = _wh(spark, root)
     layout = _layout(spark, "backfill_rerun")
-    _seed_fact(wh, layout)
+    dates = copy_touched_dates(wh, layout)
     run_batch(spark, wh.landing, wh.dims, layout)
     run_batch(spark, wh.landing, wh.dims, layout)
-    return sinks.read_fact(spark, layout.fact)
+    return with_untouched_dates(wh, layout, dates)
+
+
+def update_daily_terminal_mart(spark: SparkSession, root: str) -> DataFrame:
+    """Build the daily mart, load every landing date, and bring the mart up to date; return it."""
+    from pos_ledger.operators import mart
+    from pos_ledger.plans.daily_load import run_batch
+    from pos_ledger.sources import sinks
+
+    wh = _wh(spark, root)
+    layout = _layout(spark, "update_daily_terminal_mart")
+    path = f"{layout.root}/daily_terminal_mart"
+    mart.build_mart(wh.fact, path)
+    copy_touched_dates(wh, layout)
+    loaded = run_batch(spark, wh.landing, wh.dims, layout, register=False)
+    mart.refresh_mart(sinks.read_fact(spark, layout.fact), path, loaded.fact_dates)
+    return mart.read_mart(spark, path)
+
+
+def reconcile_landing_with_fact(spark: SparkSession, root: str) -> DataFrame:
+    """Delivered transactions that the fact lacks, repeats, holds with other values, or holds without cause."""
+    from pos_ledger.operators.classify import ACCEPTED
+    from pos_ledger.operators.reconciliation import reconcile_landing_with_fact as reconcile
+
+    wh = _wh(spark, root)
+    accepted = classified_landing(wh).where(F.col("outcome") == ACCEPTED)
+    incoming = accepted.select(
+        F.to_date("created_at").alias("transaction_date"),
+        F.col("txid").alias("transaction_id"),
+        "terminal_id",
+        "customer_phone",
+        "txn_type_id",
+        F.col("amount").alias("transaction_amount"),
+        "fee_charged",
+        "logical_date",
+    )
+    return reconcile(incoming, wh.landing, wh.fact)
+
+
+def repair_repeated_fact_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Repair the fact dates with repeated rows, twice; return the whole fact."""
+    from pos_ledger.operators.repair import repair_repeated_rows
+    from pos_ledger.sources import sinks
+
+    wh = _wh(spark, root)
+    layout = _layout(spark, "repair_repeated_fact_rows")
+    dates = sinks.partition_values(fact_audit.fact_repeat_audit(wh.fact), "transaction_date")
+    sinks.write_fact(wh.fact.where(F.col("transaction_date").isin(dates)), layout.fact, dynamic=False)
+    for attempt in ("first", "rerun"):
+        repair_repeated_rows(spark, layout.fact, layout.audit, attempt)
+    return with_untouched_dates(wh, layout, dates)
 
 
 def reject_table(spark: SparkSession, root: str) -> DataFrame:
@@ -435,7 +502,7 @@ def reject_table(spark: SparkSession, root: str) -> DataFrame:
 
 def enrich_landing(spark: SparkSession, root: str) -> DataFrame:
     """Store the enriched successful landing rows as staging per logical date; return the table."""
-    from pos_ledger.schemas import FACT_COLUMNS, FACT_SCHEMA
+    from pos_ledger.schemas import FACT_SCHEMA
     from pos_ledger.sources import sinks
 
     wh = _wh(spark, root)
@@ -453,9 +520,9 @@ def rebuild_fact_dates(spark: SparkSession, root: str) -> DataFrame:
 
     wh = _wh(spark, root)
     layout = _layout(spark, "rebuild_fact_dates")
-    _seed_fact(wh, layout)
+    dates = copy_touched_dates(wh, layout)
     sinks.rebuild_fact_dates(incoming_of(classify_batch(wh.landing, wh.dims)), layout.fact)
-    return sinks.read_fact(spark, layout.fact).select(*NARROW_FACT_COLUMNS)
+    return with_untouched_dates(wh, layout, dates).select(*NARROW_FACT_COLUMNS)
 
 
 def append_fact_as_written(spark: SparkSession, root: str) -> DataFrame:
@@ -464,10 +531,10 @@ def append_fact_as_written(spark: SparkSession, root: str) -> DataFrame:
 
     wh = _wh(spark, root)
     layout = _layout(spark, "append_fact_as_written")
-    _seed_fact(wh, layout)
+    dates = copy_touched_dates(wh, layout)
     staged = enrich_ops.enrich(parse_landing(wh.landing), wh.agents, wh.geography, wh.customers, wh.txn_types)
     sinks.append_fact(staged, layout.fact)
-    return sinks.read_fact(spark, layout.fact).select(*NARROW_FACT_COLUMNS)
+    return with_untouched_dates(wh, layout, dates).select(*NARROW_FACT_COLUMNS)
 
 
 NARROW_FACT_COLUMNS = (
@@ -497,11 +564,12 @@ def aged_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def archive_fact(spark: SparkSession, root: str) -> DataFrame:
     """Archive whole aged months (as_of 2026-08-01, 12 months), run twice; return the archive."""
-    from pos_ledger.operators.lifecycle import archive_months, read_archive
+    from pos_ledger.operators.lifecycle import aged_rows as aged, archive_months, read_archive
+    from pos_ledger.sources import sinks
 
     wh = _wh(spark, root)
     layout = _layout(spark, "archive_fact")
-    _seed_fact(wh, layout)
+    sinks.write_fact(aged(wh.fact, ARCHIVE_AS_OF, RETENTION_MONTHS), layout.fact, dynamic=False)
     for attempt in ("first", "rerun"):
         archive_months(spark, layout.fact, layout.archive, layout.archive_log, ARCHIVE_AS_OF, RETENTION_MONTHS, attempt)
     return read_archive(spark, layout.archive).select(
@@ -522,8 +590,6 @@ def archive_fact(spark: SparkSession, root: str) -> DataFrame:
 
 def expire_landing(spark: SparkSession, root: str) -> DataFrame:
     """Store landing and staging per day, expire days past 7 days (as_of 2026-07-31); count what stays."""
-    from pyspark.sql import functions as F
-
     from pos_ledger.operators.lifecycle import expire_days
     from pos_ledger.schemas import FACT_SCHEMA, LANDING_SCHEMA
     from pos_ledger.sources import sinks
@@ -562,8 +628,6 @@ def publish_agent_snapshot(spark: SparkSession, root: str) -> DataFrame:
 
 def load_dimensions(spark: SparkSession, root: str) -> DataFrame:
     """Load the four dimensions under their declared schemas, store them and their checks."""
-    from pyspark.sql import functions as F
-
     from pos_ledger.schemas import DIMENSION_SCHEMAS
     from pos_ledger.sources.dimensions import load_dimension
     from pos_ledger.sources.tables import table_path

@@ -7,9 +7,11 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pos_ledger.functions.expressions import month_start
+from pos_ledger.functions.expressions import kyc_or_default, month_start
 from pos_ledger.operators.enrich import customer_lookup
+from pos_ledger.operators.ranking import lower_median
 from pos_ledger.schemas import SUM_MONEY
+from pos_ledger.sources.workspace import stored
 
 # Daily value above which a customer without approved KYC is flagged.
 UNVERIFIED_DAILY_LIMIT = Decimal("50000.00")
@@ -41,22 +43,52 @@ def customer_360(fact: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def customer_patterns(fact: DataFrame, customers: DataFrame) -> DataFrame:
-    """Counts, value, mean and distinct customers by KYC status, account type and type."""
+    """Counts, value, mean and distinct customers by KYC status, account type and type.
+
+    The fact is summed per phone before it meets the customers, so rows
+    without a phone are a handful there, not one busy key.
+    """
     accounts = customer_lookup(customers).select("customer_phone", "account_type")
-    total = F.sum("transaction_amount")
-    count = F.count(F.lit(1))
+    per_phone = fact.groupBy("customer_phone", "kyc_status", "transaction_name").agg(
+        F.count(F.lit(1)).alias("_rows"), F.sum("transaction_amount").alias("_amount")
+    )
+    total, count = F.sum("_amount"), F.sum("_rows")
     return (
-        fact.join(accounts, "customer_phone", "left")
+        per_phone.join(accounts, "customer_phone", "left")
         .groupBy("kyc_status", "account_type", "transaction_name")
         .agg(
             count.alias("txn_count"),
             total.cast(SUM_MONEY).alias("total_amount"),
             (total.cast("double") / count).alias("mean_amount"),
-            F.count_distinct("customer_phone").alias("distinct_customers"),
+            F.count("customer_phone").alias("distinct_customers"),
         )
     )
 
 
+def kyc_upgrade_candidates(fact: DataFrame, customers: DataFrame) -> DataFrame:
+    """Phones without approved KYC whose total value is at least the median of the approved ones.
+
+    The status is the current one of the customer with the smallest id, and
+    ``UNREGISTERED`` for unknown phones. Of two middle values the lower one is
+    the bar. Without approved phones there are no candidates.
+    """
+    per_phone = _with_phone(fact).groupBy("customer_phone").agg(
+        F.count(F.lit(1)).alias("txn_count"),
+        F.coalesce(F.sum("transaction_amount"), F.lit(0)).cast(SUM_MONEY).alias("total_amount"),
+        F.count_distinct("transaction_date").alias("active_days"),
+    )
+    status = kyc_or_default("customer_kyc_status")
+    profiles = stored(
+        per_phone.join(customer_lookup(customers), "customer_phone", "left").select(
+            "customer_phone", status.alias("kyc_status"), "txn_count", "total_amount", "active_days"
+        ),
+        "kyc_upgrade_candidates",
+    )
+    approved = F.col("kyc_status") == "APPROVED"
+    bar = lower_median(profiles.where(approved), "total_amount")
+    return profiles.where(~approved).join(F.broadcast(bar), F.col("total_amount") >= F.col("median")).drop("median")
+
+
 def _months_between(later: Column, earlier: Column) -> Column:
     return ((F.year(later) - F.year(earlier)) * 12 + F.month(later) - F.month(earlier)).cast("int")
 
@@ -215,3 +247,15 @@ c AS (SELECT customer_phone, ts, count(*) OVER (PARTITION BY customer_phone ORDE
         RANGE BETWEEN CURRENT ROW AND INTERVAL 10 MINUTE FOLLOWING) AS burst_count FROM r)
 SELECT DISTINCT customer_phone, ts AS start_ts, burst_count FROM c WHERE burst_count >= 5
 """
+
+KYC_UPGRADE_CANDIDATES_SQL = """
+WITH c AS (
+  SELECT customer_phone, arg_min_null(kyc_status, customer_id) AS kyc_status FROM dim_customers GROUP BY 1
+), p AS (
+  SELECT f.customer_phone, coalesce(any_value(c.kyc_status), 'UNREGISTERED') AS kyc_status, count(*) AS txn_count,
+    CAST(coalesce(sum(transaction_amount), 0) AS DECIMAL(38,2)) AS total_amount, count(DISTINCT transaction_date) AS active_days
+  FROM fact_txn f LEFT JOIN c ON f.customer_phone = c.customer_phone WHERE f.customer_phone IS NOT NULL GROUP BY 1
+)
+SELECT * FROM p WHERE kyc_status <> 'APPROVED'
+  AND total_amount >= (SELECT quantile_disc(total_amount, 0.5) FROM p WHERE kyc_status = 'APPROVED')
+"""

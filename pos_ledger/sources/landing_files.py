@@ -27,6 +27,10 @@ CSV_WRITE_OPTIONS = {
 }
 
 
+#: Shares of a day's rows that are numbered apart.
+SHARES = 1024
+
+
 class MissingLandingFiles(FileNotFoundError):
     """No landing file exists for the requested day."""
 
@@ -56,10 +60,6 @@ def partition_dirs(spark: SparkSession, path: str, column: str) -> list[str]:
     return sorted(str(s.getPath().getName()).split("=", 1)[1] for s in statuses if s.isDirectory())
 
 
-def landing_glob(root: str, logical_date: dt.date) -> str:
-    return f"{root.rstrip('/')}/lnd_{logical_date.strftime('%Y%m%d')}*.csv"
-
-
 def read_landing_csv(spark: SparkSession, paths, logical_date: dt.date | None = None) -> DataFrame:
     """Read landing CSV files as text, tagging each row with its day and file name.
 
@@ -75,35 +75,57 @@ def read_landing_csv(spark: SparkSession, paths, logical_date: dt.date | None =
     return df.select(*LANDING_FILE_COLUMNS, day.alias("logical_date"), file_name.alias("source_file"))
 
 
+def delivered_files(spark: SparkSession, root: str, names: str = "lnd_*.csv") -> dict[dt.date, list[str]]:
+    """Landing files under ``root`` by day: single, split, in a folder of the day, or as exported."""
+    found: dict[dt.date, list[str]] = {}
+    for folder in ("", "logical_date=*/", "logical_date=*/file=*/"):
+        for path in list_files(spark, f"{root.rstrip('/')}/{folder}{names}"):
+            day = dt.datetime.strptime(path.rsplit("/lnd_", 1)[1][:8], "%Y%m%d").date()
+            found.setdefault(day, []).append(path)
+    return found
+
+
 def read_landing(spark: SparkSession, root: str, logical_date: dt.date) -> DataFrame:
-    """The day's landing files under ``root``, single, split or as exported; no file is an error."""
-    exported = f"{root.rstrip('/')}/logical_date={logical_date}/file=*"
-    files = list_files(spark, landing_glob(root, logical_date)) or list_files(spark, landing_glob(exported, logical_date))
+    """The rows of the day's landing files under ``root``; no file is an error."""
+    files = delivered_files(spark, root, f"lnd_{logical_date:%Y%m%d}*.csv").get(logical_date)
     if not files:
         raise MissingLandingFiles(f"no landing file for {logical_date:%Y-%m-%d} under {root}")
     return read_landing_csv(spark, files, logical_date)
 
 
-def write_landing(landing: DataFrame, root: str, parts: int = 3) -> DataFrame:
-    """Export each day as exactly ``parts`` CSV files ``lnd_YYYYMMDD_k.csv`` with a header.
-
-    The rows of a day are dealt out in turn, in the order of their content, so
-    a day with at least ``parts`` rows fills every file and a corrected day
-    replaces all files of the earlier delivery. Rows are shuffled by (day, k),
-    so each pair is written by exactly one task into its own partition
-    folder ``logical_date=YYYY-MM-DD/file=k``. Those folders are replaced by
-    dynamic partition overwrite, so a rerun leaves no stale file, and the
-    single part file in each is then renamed to its fixed name.
+def dealt(landing: DataFrame, parts: int) -> DataFrame:
+    """Add ``file``: the rows of each day dealt out to files 1 to ``parts`` in turn, in the order of their content.
 
-    Returns one row per written file: logical_date, file_name, rows.
+    Many tasks number the rows of a day, each a share of the content, and the
+    sizes of the shares before tell where each starts.
     """
-    spark = landing.sparkSession
     content = F.xxhash64(*[F.col(c) for c in LANDING_FILE_COLUMNS], F.col("source_file"))
-    place = F.row_number().over(Window.partitionBy("logical_date").orderBy(content))
-    numbered = landing.withColumn("file", ((place - 1) % parts + 1).cast("int"))
+    rows = landing.withColumn("_content", content).withColumn("_share", F.pmod("_content", F.lit(SHARES)))
+    sizes = rows.groupBy("logical_date", "_share").agg(F.count(F.lit(1)).alias("_size"))
+    before = Window.partitionBy("logical_date").orderBy("_share").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = sizes.select("logical_date", "_share", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_before"))
+    place = F.col("_before") + F.row_number().over(Window.partitionBy("logical_date", "_share").orderBy("_content"))
+    numbered = rows.join(sizes, ["logical_date", "_share"]).withColumn("file", ((place - 1) % parts + 1).cast("int"))
+    return numbered.select(*LANDING_FILE_COLUMNS, "logical_date", "file")
+
+
+def write_landing(landing: DataFrame, root: str, parts: int = 3, days: list[dt.date] | None = None) -> DataFrame:
+    """Export each day as ``parts`` CSV files ``lnd_YYYYMMDD_k.csv`` with a header.
+
+    A day with fewer rows than ``parts`` has one file per row. The export
+    replaces all files that the day had before. ``days`` names the days it
+    covers, by default those with rows; one without rows ends without files.
+
+    Each (day, k) is written by one task into its own partition folder
+    ``logical_date=YYYY-MM-DD/file=k``, and the single part file there is
+    renamed to its fixed name. Returns a row for each file: logical_date,
+    file_name, rows.
+    """
+    spark = landing.sparkSession
+    days = days or [r[0] for r in landing.select("logical_date").distinct().collect()]
     (
-        numbered.repartition("logical_date", "file")
-        .select(*LANDING_FILE_COLUMNS, "logical_date", "file")
+        dealt(landing.where(F.col("logical_date").isin(days)), parts)
+        .repartition("logical_date", "file")
         .write.mode("overwrite")
         .options(**CSV_WRITE_OPTIONS, partitionOverwriteMode="dynamic")
         .partitionBy("logical_date", "file")
@@ -112,14 +134,20 @@ def write_landing(landing: DataFrame, root: str, parts: int = 3) -> DataFrame:
     jvm = spark._jvm
     fs, _ = hadoop_fs(spark, root)
     written = []
-    for folder in list_dirs(spark, f"{root.rstrip('/')}/logical_date=*/file=*"):
-        day = dt.date.fromisoformat(folder.split("logical_date=")[1].split("/")[0])
-        k = int(folder.rsplit("file=", 1)[1])
-        name = f"lnd_{day:%Y%m%d}_{k}.csv"
-        for part in list_files(spark, f"{folder}/part-*"):
-            fs.rename(jvm.org.apache.hadoop.fs.Path(part), jvm.org.apache.hadoop.fs.Path(f"{folder}/{name}"))
-        written.append(name)
-    files = spark.read.schema(LANDING_FILE_SCHEMA).options(**CSV_OPTIONS).csv(f"{root.rstrip('/')}/logical_date=*/file=*/lnd_*.csv")
+    for day in sorted(days):
+        for folder in list_dirs(spark, f"{root.rstrip('/')}/logical_date={day}/file=*"):
+            fresh = list_files(spark, f"{folder}/part-*")
+            for part in fresh:
+                name = f"{folder}/lnd_{day:%Y%m%d}_{folder.rsplit('file=', 1)[1]}.csv"
+                fs.rename(jvm.org.apache.hadoop.fs.Path(part), jvm.org.apache.hadoop.fs.Path(name))
+                written.append(name)
+            if not fresh:
+                # A file of an earlier delivery: overwritten by nothing.
+                none = spark.createDataFrame([], "row string, part string")
+                none.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("part").csv(folder)
+    if not written:
+        return spark.createDataFrame([], "logical_date date, file_name string, rows bigint")
+    files = spark.read.schema(LANDING_FILE_SCHEMA).options(**CSV_OPTIONS).csv(written)
     return (
         files.select(F.col("_metadata.file_name").alias("file_name"))
         .groupBy("file_name")

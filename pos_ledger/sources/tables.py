@@ -18,6 +18,7 @@ CUSTOMERS = "dim_customers"
 GEOGRAPHY = "dim_geography"
 TXN_TYPES = "dim_txn_types"
 SNAPSHOTS = "agent_snapshots"
+FLOATS = "agent_floats"
 FACT = "fact_txn"
 AUDIT = "audit_events"
 
@@ -81,6 +82,10 @@ class Warehouse:
     def snapshots(self) -> DataFrame:
         return self.table(SNAPSHOTS)
 
+    @property
+    def floats(self) -> DataFrame:
+        return self.table(FLOATS)
+
     @property
     def audit(self) -> DataFrame:
         return self.table(AUDIT)

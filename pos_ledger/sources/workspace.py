@@ -15,7 +15,9 @@ import datetime as dt
 import uuid
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -47,6 +49,12 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def log_frame(spark: SparkSession, rows: list[tuple], schema: T.StructType) -> DataFrame:
+    """A few log rows as a DataFrame; Arrow spares the Python worker that a list of rows takes."""
+    names = schema.names
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(names, r, strict=True)) for r in rows]), schema).coalesce(1)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint`` usable, pointing it at the shared root if unset."""
     if not spark.sparkContext.getCheckpointDir():
@@ -79,6 +87,10 @@ class TableLayout:
     def audit(self) -> str:
         return f"{self.root}/audit_events"
 
+    @property
+    def file_ledger(self) -> str:
+        return f"{self.root}/loaded_files"
+
     @property
     def dimension_checks(self) -> str:
         return f"{self.root}/dimension_checks"

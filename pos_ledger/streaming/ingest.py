@@ -12,9 +12,12 @@ in the checkpoint), and every micro-batch goes through ``foreachBatch``:
    load. Duplicates are therefore resolved across all files of a day, never
    per file, and a later file of the same day corrects the earlier merge.
 
-Processed files are moved to an archive folder by the file source
-(``cleanSource=archive``). Files must arrive in logical-date order, as the
-gateways deliver them: the fact merge lets the most recently loaded day win.
+Files are entered in a ledger when their days are loaded, and moved to an
+archive folder once the stream has committed their batch: with the next batch,
+or after the last one. A batch that starts again finds its files in their place.
+
+Files must arrive in logical-date order, as the gateways deliver them: the fact
+merge lets the most recently loaded day win.
 """
 
 from __future__ import annotations
@@ -26,8 +29,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pos_ledger.plans.daily_load import run_batch
 from pos_ledger.schemas import LANDING_COLUMNS, LANDING_FILE_COLUMNS, LANDING_FILE_SCHEMA, LANDING_SCHEMA
-from pos_ledger.sources import sinks
-from pos_ledger.sources.landing_files import CSV_OPTIONS
+from pos_ledger.sources import file_ledger, sinks
+from pos_ledger.sources.landing_files import CSV_OPTIONS, delivered_files
 from pos_ledger.sources.tables import Dimensions
 from pos_ledger.sources.workspace import TableLayout
 
@@ -39,15 +42,12 @@ STREAM_SCHEMA = T.StructType(list(LANDING_FILE_SCHEMA.fields) + [T.StructField("
 def landing_file_stream(
     spark: SparkSession,
     source: str,
-    archive_dir: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Landing files as a stream of raw text rows with their day and file name."""
+    """Landing files as a stream of raw text rows with their day, file name, path and modification time."""
     reader = spark.readStream.schema(STREAM_SCHEMA).options(**CSV_OPTIONS).option("pathGlobFilter", "lnd_*.csv")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if archive_dir:
-        reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive_dir)
     raw = reader.csv(source)
     file_name = F.col("_metadata.file_name")
     named_day = F.to_date(F.regexp_extract(file_name, r"^lnd_([0-9]{8})", 1), "yyyyMMdd")
@@ -55,6 +55,8 @@ def landing_file_stream(
         *LANDING_FILE_COLUMNS,
         F.coalesce(F.col("logical_date"), named_day).alias("logical_date"),
         file_name.alias("source_file"),
+        F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_modification_time").alias("modified"),
     )
 
 
@@ -82,13 +84,36 @@ def received_days(spark: SparkSession, layout: TableLayout, days: list) -> DataF
     )
 
 
-def load_micro_batch(spark: SparkSession, dims: Dimensions, layout: TableLayout, batch: DataFrame, epoch: int) -> None:
+def put_processed_away(spark: SparkSession, source: str, layout: TableLayout, archive_dir: str, loading: str | None = None) -> None:
+    """Move the loaded files that are still in ``source``, but for those of the batch ``loading``."""
+    here = [f for files in delivered_files(spark, source).values() for f in files]
+    file_ledger.put_away(spark, layout.file_ledger, here, archive_dir, loading)
+
+
+def load_micro_batch(
+    spark: SparkSession, dims: Dimensions, layout: TableLayout, batch: DataFrame, epoch: int, source: str = "", archive_dir: str | None = None
+) -> None:
     """Store the files of one micro-batch and reload the days they belong to."""
+    run_id = f"stream__epoch{epoch:06d}__shard00000"
+    if archive_dir:
+        put_processed_away(spark, source, layout, archive_dir, loading=run_id)
     batch = batch.persist()
-    days = sinks.partition_values(batch, "logical_date")
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    read = batch.select("file_path", "modified", "logical_date").distinct().collect()
+    files = [(path(spark._jvm.java.net.URI(f)).toString(), modified, day) for f, modified, day in read]
+    days = sorted({day for _, _, day in files if day})
     if days:
         store_received(batch, layout)
-        run_batch(spark, received_days(spark, layout, days), dims, layout, days, run_id=f"stream__epoch{epoch:06d}__shard00000")
+        run_batch(
+            spark,
+            received_days(spark, layout, days),
+            dims,
+            layout,
+            days,
+            run_id=run_id,
+            # From here on the next batch may move them.
+            archive_files=(lambda _: file_ledger.enter(spark, layout.file_ledger, files, run_id)) if archive_dir else None,
+        )
     batch.unpersist()
 
 
@@ -100,14 +125,31 @@ def ingest_landing(
     checkpoint: str,
     archive_dir: str | None = None,
     max_files_per_trigger: int | None = None,
-    available_now: bool = True,
 ) -> StreamingQuery:
-    """Start the ingest stream; with ``available_now`` it stops once every present file is loaded."""
-    stream = landing_file_stream(spark, source, archive_dir, max_files_per_trigger)
-    writer = (
-        stream.writeStream.foreachBatch(lambda df, epoch: load_micro_batch(spark, dims, layout, df, epoch))
+    """Start the ingest stream, which looks for new files every minute."""
+    return _writer(spark, source, layout, dims, checkpoint, archive_dir, max_files_per_trigger).trigger(processingTime="1 minute").start()
+
+
+def ingest_delivered(
+    spark: SparkSession,
+    source: str,
+    layout: TableLayout,
+    dims: Dimensions,
+    checkpoint: str,
+    archive_dir: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> None:
+    """Load every file that is there and stop; no processed file stays in ``source``."""
+    writer = _writer(spark, source, layout, dims, checkpoint, archive_dir, max_files_per_trigger)
+    writer.trigger(availableNow=True).start().awaitTermination()
+    if archive_dir:
+        put_processed_away(spark, source, layout, archive_dir)
+
+
+def _writer(spark, source, layout, dims, checkpoint, archive_dir, max_files_per_trigger):
+    stream = landing_file_stream(spark, source, max_files_per_trigger)
+    return (
+        stream.writeStream.foreachBatch(lambda df, epoch: load_micro_batch(spark, dims, layout, df, epoch, source, archive_dir))
         .option("checkpointLocation", checkpoint)
         .queryName("landing_ingest")
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()

@@ -5,18 +5,22 @@ Two streams, decoupled by a table:
 * ``close_days`` follows the landing files. A logical date is complete once
   a file of a later date arrives (files come in date order), or when the
   stream is drained. Each completed day is classified as a whole (so
-  duplicates are judged across all of its files) and its rows are written
-  once to the ``classified`` table.
+  duplicates are judged across all of its files) and released once to the
+  ``classified`` table, strictly in date order. The monitors read files by age,
+  so no day overtakes an earlier one there, however many files it has.
 * The monitors are streaming aggregations over the ``classified`` table:
   event-time windows with a 48-hour watermark for the hourly views, a
   running aggregation per agent, and reject counts per day and reason.
   They run in update mode; each micro-batch upserts its changed groups into
   a result table, so replays after a failure rewrite the same rows and the
-  watermark keeps the window state bounded.
+  watermark keeps the window state bounded. Failure alerts run in append mode:
+  an hour is judged when the watermark has passed it, and not before.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,10 +31,10 @@ from pos_ledger.operators.classify import ACCEPTED, NOT_SUCCESSFUL
 from pos_ledger.plans.daily_load import classify_batch
 from pos_ledger.schemas import MONEY, SUM_COMMISSION, SUM_MONEY
 from pos_ledger.sources import sinks
-from pos_ledger.sources.landing_files import path_exists
+from pos_ledger.sources.landing_files import hadoop_fs, partition_dirs, path_exists
 from pos_ledger.sources.tables import Dimensions
 from pos_ledger.sources.workspace import TableLayout, ensure_checkpoint_dir
-from pos_ledger.streaming.ingest import landing_file_stream, received_days, store_received
+from pos_ledger.streaming.ingest import landing_file_stream, received_days, received_path, store_received
 
 LATENESS = "48 hours"
 WINDOW = "1 hour"
@@ -54,67 +58,70 @@ CLASSIFIED_SCHEMA = T.StructType(
         T.StructField("logical_date", T.DateType()),
     ]
 )
+ALERT_SCHEMA = "terminal_id string, window_start timestamp_ntz, attempts bigint, failed bigint, window_date date"
 CLASSIFIED_COLUMNS = tuple(f.name for f in CLASSIFIED_SCHEMA.fields)
 
-_CLOSED_SCHEMA = T.StructType([T.StructField("logical_date", T.DateType()), T.StructField("epoch", T.LongType())])
+#: Outcome of the row that ends a delivery.
+END_OF_DELIVERY = "end_of_delivery"
 
 
 def classified_path(layout: TableLayout) -> str:
     return f"{layout.root}/classified"
 
 
-def _closed_path(layout: TableLayout) -> str:
-    return f"{layout.root}/closed_days"
-
-
-def _closed_days(spark: SparkSession, layout: TableLayout) -> set:
-    if not path_exists(spark, _closed_path(layout)):
-        return set()
-    return {r[0] for r in spark.read.schema(_CLOSED_SCHEMA).parquet(_closed_path(layout)).select("logical_date").collect()}
-
+def _days_in(spark: SparkSession, path: str) -> list[dt.date]:
+    """Days with a partition folder."""
+    return [dt.date.fromisoformat(v) for v in partition_dirs(spark, path, "logical_date")]
 
-def _received_days(spark: SparkSession, layout: TableLayout) -> list:
-    """Days received so far, from the partition folders of the received table."""
-    import datetime as dt
 
-    from pos_ledger.sources.landing_files import partition_dirs
-    from pos_ledger.streaming.ingest import received_path
+def release(rows: DataFrame, layout: TableLayout, day: dt.date) -> None:
+    """Write a day's rows where no monitor looks, then let them appear by renaming their folder."""
+    spark = rows.sparkSession
+    written = f"{classified_path(layout)}/_closing/logical_date={day}"
+    rows.drop("logical_date").write.mode("overwrite").parquet(written)
+    fs, folder = hadoop_fs(spark, written)
+    if not fs.rename(folder, hadoop_fs(spark, f"{classified_path(layout)}/logical_date={day}")[1]):
+        raise OSError(f"the classified rows of {day} could not be released")
 
-    return [dt.date.fromisoformat(v) for v in partition_dirs(spark, received_path(layout), "logical_date")]
 
-
-def close(spark: SparkSession, dims: Dimensions, layout: TableLayout, days: list, epoch: int) -> None:
-    """Classify each given day as a whole and publish its rows once."""
-    done = _closed_days(spark, layout)
-    days = [d for d in days if d not in done]
+def close(spark: SparkSession, dims: Dimensions, layout: TableLayout, days: list[dt.date]) -> None:
+    """Classify each given day as a whole and release its rows, unless that has been done."""
+    days = sorted(set(days) - set(_days_in(spark, classified_path(layout))))
     if not days:
         return
-    classified = classify_batch(received_days(spark, layout, days), dims).select(*CLASSIFIED_COLUMNS)
-    (
-        classified.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("logical_date")
-        .parquet(classified_path(layout))
-    )
-    spark.createDataFrame([(d, epoch) for d in days], _CLOSED_SCHEMA).coalesce(1).write.mode("append").parquet(
-        _closed_path(layout)
-    )
+    classified = classify_batch(received_days(spark, layout, days), dims).select(*CLASSIFIED_COLUMNS).persist()
+    for day in days:
+        release(classified.where(F.col("logical_date") == day), layout, day)
+    classified.unpersist()
 
 
-def close_days_batch(spark: SparkSession, dims: Dimensions, layout: TableLayout, batch: DataFrame, epoch: int) -> None:
+def close_days_batch(spark: SparkSession, dims: Dimensions, layout: TableLayout, batch: DataFrame) -> None:
     """Store a micro-batch of landing files, then close every day before the latest one seen."""
     batch = batch.persist()
     if sinks.partition_values(batch, "logical_date"):
         store_received(batch, layout)
     batch.unpersist()
-    seen = _received_days(spark, layout)
-    if seen:
-        close(spark, dims, layout, [d for d in seen if d < max(seen)], epoch)
+    seen = _days_in(spark, received_path(layout))
+    close(spark, dims, layout, [d for d in seen if d < max(seen)])
 
 
 def drain(spark: SparkSession, dims: Dimensions, layout: TableLayout) -> None:
     """Close every received day, including the last one (end of the delivery)."""
-    close(spark, dims, layout, _received_days(spark, layout), -1)
+    close(spark, dims, layout, _days_in(spark, received_path(layout)))
+
+
+def end_delivery(spark: SparkSession, layout: TableLayout) -> None:
+    """Let the monitors close all hours: releases a row that is dated after all that can still be late.
+
+    For a delivery that has ended for good. What arrives afterwards for the
+    days before that row is too late.
+    """
+    days = _days_in(spark, classified_path(layout))
+    if days:
+        day = max(days) + dt.timedelta(days=4)
+        row = {"created_at": dt.datetime.combine(day, dt.time()), "terminal_id": "", "outcome": END_OF_DELIVERY, "reasons": []}
+        rows = [tuple(row.get(c) for c in CLASSIFIED_COLUMNS)]
+        release(spark.createDataFrame(rows, CLASSIFIED_SCHEMA), layout, day)
 
 
 def close_days(
@@ -130,7 +137,7 @@ def close_days(
     ensure_checkpoint_dir(spark)
     writer = (
         landing_file_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
-        .writeStream.foreachBatch(lambda df, epoch: close_days_batch(spark, dims, layout, df, epoch))
+        .writeStream.foreachBatch(lambda df, _: close_days_batch(spark, dims, layout, df))
         .option("checkpointLocation", checkpoint)
         .queryName("landing_day_closer")
     )
@@ -297,5 +304,45 @@ def start_monitor(
     return writer.start()
 
 
+def start_failure_alerts(
+    spark: SparkSession,
+    layout: TableLayout,
+    checkpoint: str,
+    result_path: str,
+    max_files_per_trigger: int | None = None,
+    available_now: bool = True,
+    min_attempts: int = 10,
+    rate: float = 0.5,
+) -> StreamingQuery:
+    """Write an alert for each terminal and hour that failed too often, as soon as the hour can get no more rows.
+
+    Closed hours are kept in ``<result_path>/windows`` and alerts in
+    ``<result_path>/alerts``, both by date. Attempts of a clock that runs ahead
+    add to their hour on several days, so its alert is judged again each time.
+    """
+    windows, alerts = f"{result_path}/windows", f"{result_path}/alerts"
+    closed = terminal_failure_windows(classified_stream(spark, layout, max_files_per_trigger))
+
+    def judge(batch: DataFrame, epoch: int) -> None:
+        batch = batch.withColumn("window_date", F.to_date("window_start")).persist()
+        if dates := sinks.partition_values(batch, "window_date"):
+            upsert(batch, windows, ["terminal_id", "window_start", "counted_in"], "window_date")
+            hours = spark.read.schema(batch.schema).parquet(windows).where(F.col("window_date").isin(dates))
+            found = failure_alerts(hours, min_attempts, rate).withColumn("window_date", F.to_date("window_start"))
+            sinks.replace_days(found, alerts, dates, column="window_date")
+        batch.unpersist()
+
+    writer = closed.writeStream.outputMode("append").foreachBatch(judge).option("checkpointLocation", checkpoint).queryName("failure_alerts")
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
+
+
+def read_alerts(spark: SparkSession, result_path: str) -> DataFrame:
+    """The alerts written so far."""
+    if not path_exists(spark, f"{result_path}/alerts"):
+        return spark.createDataFrame([], ALERT_SCHEMA).drop("window_date")
+    return spark.read.schema(ALERT_SCHEMA).parquet(f"{result_path}/alerts").drop("window_date")
+
+
 def read_result(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pos_ledger import jobs
-from pos_ledger.operators import enrich, lifecycle, risk
+from pos_ledger.operators import customers, enrich, lifecycle, mart, reconciliation, repair, risk
 from pos_ledger.plans import daily_load as load_plans
 from pos_ledger.sources import dimensions as dimension_io
 from tests.compare import assert_same, duck_views, spark_rows
@@ -21,6 +21,13 @@ CASES = {
     "expire_landing": (jobs.expire_landing, lifecycle.EXPIRE_LANDING_SQL),
     "publish_agent_snapshot": (jobs.publish_agent_snapshot, dimension_io.PUBLISH_AGENT_SNAPSHOT_SQL),
     "load_dimensions": (jobs.load_dimensions, dimension_io.LOAD_DIMENSIONS_SQL),
+    "update_daily_terminal_mart": (jobs.update_daily_terminal_mart, mart.DAILY_TERMINAL_MART_SQL.format(fact=load_plans.DAILY_LOAD_SQL)),
+    "reconcile_landing_with_fact": (
+        jobs.reconcile_landing_with_fact,
+        reconciliation.RECONCILE_LANDING_WITH_FACT_SQL.format(due=load_plans.INCOMING_FACT_SQL),
+    ),
+    "repair_repeated_fact_rows": (jobs.repair_repeated_fact_rows, repair.REPAIRED_FACT_SQL),
+    "kyc_upgrade_candidates": (jobs.kyc_upgrade_candidates, customers.KYC_UPGRADE_CANDIDATES_SQL),
     "transaction_anomaly_scores": (jobs.transaction_anomaly_scores, risk.TRANSACTION_ANOMALY_SCORES_SQL),
 }
 

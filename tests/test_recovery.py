@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pos_ledger.operators import audit_log, lifecycle, sketches
 from pos_ledger.plans import daily_load
 from pos_ledger.sources import sinks
-from pos_ledger.sources.landing_files import read_landing, write_landing
+from pos_ledger.sources.landing_files import list_files, read_landing, write_landing
 from pos_ledger.sources.tables import Warehouse
 from pos_ledger.sources.workspace import TableLayout
 from pos_ledger.streaming import monitors
@@ -39,13 +39,49 @@ def test_archive_can_stop_and_run_again(spark, sf0001, scratch_dir, monkeypatch,
     assert spark_rows(both) == spark_rows(fact)
 
 
+def test_archive_keeps_rows_that_come_after_a_stop(spark, sf0001, scratch_dir, monkeypatch):
+    """The month has left the live fact, but the run stops before it says so; then a late row comes in."""
+    layout = TableLayout(scratch_dir)
+    fact = Warehouse(spark, sf0001).fact.where("transaction_date < '2025-03-01'")
+    sinks.write_fact(fact, layout.fact, dynamic=False)
+    paths = (layout.fact, layout.archive, layout.archive_log)
+    log = lifecycle._log
+
+    def stops(spark, path, rows):
+        if rows and rows[0][1] == "dropped":
+            raise KeyboardInterrupt
+        log(spark, path, rows)
+
+    late = fact.limit(1).withColumn("transaction_id", F.lit("late"))
+    for rerun_first in (True, False):
+        monkeypatch.setattr(lifecycle, "_log", stops)
+        with pytest.raises(KeyboardInterrupt):
+            lifecycle.archive_months(spark, *paths, AS_OF, 12)
+        monkeypatch.setattr(lifecycle, "_log", log)
+        if rerun_first:
+            lifecycle.archive_months(spark, *paths, AS_OF, 12)
+        sinks.append_fact(late, layout.fact)
+    lifecycle.archive_months(spark, *paths, AS_OF, 12)
+    assert sinks.read_fact(spark, layout.fact).count() == 0
+    archived = lifecycle.read_archive(spark, layout.archive).drop("archive_month")
+    # The second late row equals one that the archive was given just before.
+    assert spark_rows(archived) == spark_rows(fact.unionByName(late))
+
+
 def test_corrected_day_replaces_the_export(spark, sf0001, scratch_dir):
     landing = Warehouse(spark, sf0001).landing
-    day = landing.agg(F.min("logical_date")).first()[0]
+    day, other = [r[0] for r in landing.select("logical_date").distinct().orderBy("logical_date").limit(2).collect()]
     rows = landing.where(F.col("logical_date") == day)
-    write_landing(rows, scratch_dir)
-    assert {r.file_name[-5] for r in write_landing(rows.limit(3), scratch_dir).collect()} == {"1", "2", "3"}
-    assert read_landing(spark, scratch_dir, day).count() == 3
+    write_landing(landing.where(F.col("logical_date").isin(day, other)), scratch_dir)
+    for count in (3, 1, 2, 0, 5):
+        corrected = spark.createDataFrame(rows.limit(count).collect(), landing.schema)
+        written = write_landing(corrected, scratch_dir, days=[day]).collect()
+        assert sum(r.rows for r in written) == count and len(written) == min(count, 3)
+        files = list_files(spark, f"{scratch_dir}/logical_date={day}/file=*/*")
+        assert sorted(f.rsplit("/", 1)[1] for f in files if not f.endswith("_SUCCESS")) == sorted(r.file_name for r in written)
+        if count:
+            assert spark_rows(read_landing(spark, scratch_dir, day).drop("source_file")) == spark_rows(corrected.drop("source_file"))
+    assert read_landing(spark, scratch_dir, other).count() == landing.where(F.col("logical_date") == other).count()
 
 
 def test_audit_sample_does_not_depend_on_splits(spark, sf0001):
@@ -63,7 +99,7 @@ def test_every_step_is_logged_as_it_ends(spark, sf0001, scratch_dir, monkeypatch
     day = wh.landing.agg(F.min("logical_date")).first()[0]
     layout = TableLayout(scratch_dir)
     sinks.write_fact(wh.fact.limit(50), layout.fact, dynamic=False)
-    daily_load.run_batch(spark, wh.landing, wh.dims, layout, [day], run_id="whole")
+    daily_load.run_batch(spark, wh.landing, wh.dims, layout, [day], run_id="whole", archive_files=lambda days: None)
 
     def broken(*args, **kwargs):
         raise RuntimeError("no space left")
@@ -96,3 +132,60 @@ def test_a_clock_years_ahead_does_not_silence_alerts(spark, scratch_dir):
         query.awaitTermination()
     alerts = monitors.failure_alerts(monitors.read_result(spark, result)).collect()
     assert sorted(r.window_start.day for r in alerts) == [1, 2, 3, 4] and all(r.attempts == 12 for r in alerts)
+
+
+def test_no_row_is_lost_however_many_files_a_day_has(spark, sf0001, scratch_dir):
+    """Ten days, closed at once, reach the monitors as one file or dozens a day, and are read a few files at a time."""
+    wh = Warehouse(spark, sf0001)
+    days = sorted(r[0] for r in wh.landing.select("logical_date").distinct().collect())[:10]
+    landing = wh.landing.where(F.col("logical_date").isin(days))
+    classified = daily_load.classify_batch(landing, wh.dims)
+    accepted = classified.where("outcome = 'fact'").count()
+    attempts = classified.where("terminal_id is not null and created_at is not null and not array_contains(reasons, 'future_timestamp')").count()
+    before = {k: spark.conf.get(k, None) for k in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.enabled")}
+    for files in ("1", "30"):
+        layout = TableLayout(f"{scratch_dir}/{files}")
+        spark.conf.set("spark.sql.shuffle.partitions", files)
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+        monitors.store_received(landing, layout)
+        monitors.drain(spark, wh.dims, layout)
+        monitors.drain(spark, wh.dims, layout)
+        for key, value in before.items():
+            spark.conf.set(key, value)
+        if files == "30":
+            assert len(list_files(spark, f"{monitors.classified_path(layout)}/*/part-*")) > 150
+        counted = {}
+        for name in ("hourly_liquidity", "terminal_failure_windows"):
+            result = f"{layout.root}/{name}"
+            monitors.start_monitor(spark, layout, name, f"{result}_ckpt", result, max_files_per_trigger=45).awaitTermination()
+            counted[name] = monitors.read_result(spark, result)
+        assert counted["hourly_liquidity"].agg(F.sum("txn_count")).first()[0] == accepted
+        assert counted["terminal_failure_windows"].agg(F.sum("attempts")).first()[0] == attempts
+
+
+def test_alerts_come_as_hours_close(spark, scratch_dir):
+    """Made-up attempts: a terminal fails every morning, and one clock runs years ahead."""
+    layout = TableLayout(scratch_dir)
+    result = f"{scratch_dir}/alerts"
+    first = dt.date(2026, 6, 1)
+
+    def deliver(day):
+        times = [dt.datetime.combine(day, dt.time(9, k)) for k in range(12)] + [dt.datetime(2035, 12, 31, 5)] * 6
+        known = {"terminal_id": "TERM-1", "outcome": "not_successful", "reasons": [], "logical_date": day}
+        rows = [tuple({**known, "created_at": t}.get(c) for c in monitors.CLASSIFIED_COLUMNS) for t in times]
+        monitors.release(spark.createDataFrame(rows, monitors.CLASSIFIED_SCHEMA), layout, day)
+
+    def alerts():
+        monitors.start_failure_alerts(spark, layout, f"{scratch_dir}/ckpt", result, max_files_per_trigger=5).awaitTermination()
+        return {r.window_start: (r.attempts, r.failed) for r in monitors.read_alerts(spark, result).collect()}
+
+    mornings = [dt.datetime.combine(first + dt.timedelta(days=n), dt.time(9)) for n in range(4)]
+    deliver(first)
+    assert alerts() == {}
+    for n in (1, 2, 3):
+        deliver(first + dt.timedelta(days=n))
+    # The first two days can get no more rows; the delivery goes on.
+    assert alerts() == dict.fromkeys(mornings[:2], (12, 12))
+    monitors.end_delivery(spark, layout)
+    assert alerts() == {**dict.fromkeys(mornings, (12, 12)), dt.datetime(2035, 12, 31, 5): (24, 24)}
+    assert len(alerts()) == 5

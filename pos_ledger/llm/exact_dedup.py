@@ -36,12 +36,8 @@ def text_sha256(text: Column) -> Column:
     return F.arrow_udf(batch, "string").asNondeterministic()(text)
 
 
-def mark_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", digest_all: bool = False) -> DataFrame:
-    """``docs`` with the struct ``copies``: ``keep`` (key of the row that stays), ``size``, ``kept`` and ``sha256``.
-
-    ``sha256`` is null for texts that were told apart without it, unless
-    ``digest_all``.
-    """
+def judge_copies(docs: DataFrame, key: str, text: str, digest_all: bool) -> DataFrame:
+    """(_doc, copies): each row as a struct, and what :func:`mark_copies` says of it."""
     scan = table_scan(docs, "exact_dedup")
     rows = scan.select(
         F.struct(*(F.col(f"`{c}`") for c in scan.columns)).alias("_doc"),
@@ -76,9 +72,19 @@ def mark_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", digest
             F.col("_key").alias("keep"), F.lit(1).cast("bigint").alias("size"), F.lit(True).alias("kept"), digest.alias("sha256")
         ).alias("copies"),
     )
-    return alone.unionByName(settled).select("_doc.*", "copies")
+    return alone.unionByName(settled)
+
+
+def mark_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", digest_all: bool = False) -> DataFrame:
+    """``docs`` with the struct ``copies``: ``keep`` (key of the row that stays), ``size``, ``kept`` and ``sha256``.
+
+    ``sha256`` is null for texts that were told apart without it, unless
+    ``digest_all``. A column ``copies`` that the table already has is replaced.
+    """
+    columns = [F.col(f"_doc.`{c}`") for c in docs.columns if c != "copies"]
+    return judge_copies(docs, key, text, digest_all).select(*columns, "copies")
 
 
 def drop_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with one row of each group of equal texts."""
-    return mark_copies(docs, key, text).where("copies.kept").select(*(f"`{c}`" for c in docs.columns))
+    return judge_copies(docs, key, text, digest_all=False).where("copies.kept").select("_doc.*")

@@ -15,8 +15,14 @@ BATCH_BYTES = 8 << 20
 
 
 def bound_batches(spark: SparkSession) -> None:
-    """Send texts to Python workers by bytes, not rows, so that long texts take no more memory than short ones."""
+    """Bound what text jobs take, once for the session.
+
+    Texts go to Python workers by bytes, not rows, so that long ones take no
+    more memory than short ones. Shuffle files go when their query ends, so
+    that those of many steps don't add up on disk.
+    """
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+    spark.conf.set("spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
 
 
 def table_scan(df: DataFrame, job: str) -> DataFrame:

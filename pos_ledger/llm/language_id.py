@@ -105,7 +105,8 @@ def sample_by_language(labelled: DataFrame, lang: str, text: str, key: Column) -
     share = F.lit(float(SAMPLE_PER_LANGUAGE)) / F.col("count")
     draw = F.pmod(F.xxhash64(key), F.lit(1 << 30)) / F.lit(float(1 << 30))
     drawn = usable.select(F.col(lang).alias("_lang"), F.col(text).alias("_text"), draw.alias("_draw"))
-    return drawn.join(sizes, "_lang").where(F.col("_draw") < share).select("_lang", "_text")
+    # One row per language travels to the texts, and no text does before the draw.
+    return drawn.join(F.broadcast(sizes), "_lang").where(F.col("_draw") < share).select("_lang", "_text")
 
 
 def train(labelled: DataFrame, key: Column, lang: str = "lang", text: str = "text") -> Centroids:

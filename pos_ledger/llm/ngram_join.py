@@ -41,10 +41,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pos_ledger.llm.frames import bucket_of, maybe_member, membership, repeated, row_id, table_scan
+from pos_ledger.llm.frames import bound_batches, bucket_of, maybe_member, membership, repeated, row_id, table_scan
 from pos_ledger.llm.shingles import shingles, word_hashes
 from pos_ledger.operators.components import connected_components
-from pos_ledger.sources.workspace import stored
+from pos_ledger.sources.workspace import Scratch, stored
 
 JOB = "ngram_join"
 #: Rank of members that may meet a pivot but not be one.
@@ -172,7 +172,7 @@ def meeting(rows: DataFrame, *key: str) -> DataFrame:
     )
 
 
-def first_pairs(marked: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+def first_pairs(marked: DataFrame, classes: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
     """(path, member, pivot) of different sets whose groups share a key, or are one group."""
     part = F.col("part")
     roles = F.array(F.struct("length", "band"), F.struct(F.col("shorter").alias("length"), (F.col("band") + 1).alias("band")))
@@ -182,13 +182,13 @@ def first_pairs(marked: DataFrame, classes: DataFrame, percent: int) -> DataFram
     met = keys.groupBy("key").agg(
         F.min_by("member", "rank").alias("pivot"), F.min("n").alias("least"), F.count("*").alias("members")
     )
-    pivots = stored(met.where("members > 1").select("key", "pivot", "least"), JOB)
-    shared = stored(membership(pivots.select(bucket_of("key").alias("bucket"))), JOB)
+    pivots = scratch.store(met.where("members > 1").select("key", "pivot", "least"))
+    shared = scratch.store(membership(pivots.select(bucket_of("key").alias("bucket"))))
     met = maybe_member(keys.select("key", "member", "n", reach(percent).alias("reach")), shared, "key")
     met = met.where("_maybe").join(pivots, "key").where("reach >= least")
-    leads = stored(classes.groupBy("grp").agg(F.min("set").alias("lead"), F.max("set").alias("_last")), JOB)
+    leads = scratch.store(classes.groupBy("grp").agg(F.min("set").alias("lead"), F.max("set").alias("_last")))
     own = leads.where("lead < _last").select(F.col("grp").alias("member"), F.col("grp").alias("pivot"))
-    groups = stored(met.select("member", "pivot").where("member <> pivot").unionByName(own).distinct(), JOB)
+    groups = scratch.store(met.select("member", "pivot").where("member <> pivot").unionByName(own).distinct())
     return (
         groups.join(classes.select(F.col("grp").alias("member"), "set"), "member")
         .join(leads.select(F.col("grp").alias("pivot"), "lead"), "pivot")
@@ -237,7 +237,7 @@ def compare(pairs: DataFrame, sets: DataFrame, pivots: DataFrame, percent: int)
     ).withColumn("rest", F.slice("rest", 1, F.greatest(F.lit(0), F.size("rest") - F.col("need") + 1)))
 
 
-def next_pairs(compared: DataFrame, unlike: DataFrame, percent: int) -> DataFrame:
+def next_pairs(compared: DataFrame, unlike: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
     """Members that meet again under what the pivot lacks, or as partners smaller than the pivot."""
     apart = unlike.select(F.xxhash64("path", "pivot").alias("path"), "member", "n", F.lit(False).alias("settled"), "rest")
     again = compared.select("path", "member", "n", "settled", "rest").unionByName(apart)
@@ -246,14 +246,13 @@ def next_pairs(compared: DataFrame, unlike: DataFrame, percent: int) -> DataFram
     # The largest partner that could link through the pivot's shingles alone.
     through = F.floor(F.col("common") * (100 + percent) / percent) - F.col("n")
     small = compared.select("path", "member", "settled", "n", "pivot_n", "common", through.alias("reach"))
-    bounds = stored(
+    bounds = scratch.store(
         small.groupBy("path")
         .agg(
             F.min(F.when(F.col("n") < F.col("pivot_n"), F.col("n"))).alias("least"),
             F.max(F.when(~F.col("settled"), F.col("reach"))).alias("most"),
         )
-        .where("least <= most"),
-        JOB,
+        .where("least <= most")
     )
     near = small.join(bounds, "path").where(
         "(n < pivot_n and n <= most and reach >= least) or (not settled and reach >= least)"
@@ -269,9 +268,9 @@ def next_pairs(compared: DataFrame, unlike: DataFrame, percent: int) -> DataFram
     )
     rows = again.unionByName(near).withColumn("place", F.xxhash64("path", F.coalesce("token", F.lit(0)))).drop("token")
     # Most are alone at their place; they go before anything is sent for them.
-    busy = stored(repeated(rows, "place"), JOB)
-    rows = stored(maybe_member(rows, busy, "place").where("_maybe").drop("_maybe"), JOB)
-    pivots = stored(meeting(rows, "place"), JOB)
+    busy = scratch.store(repeated(rows, "place"))
+    rows = scratch.store(maybe_member(rows, busy, "place").where("_maybe").drop("_maybe"))
+    pivots = scratch.store(meeting(rows, "place"))
     return rows.join(pivots, "place").where("member <> pivot and reach >= least").select("path", "member", "pivot").distinct()
 
 
@@ -281,39 +280,45 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
     Documents link when their sets of ``width``-word shingles have a Jaccard
     similarity of at least ``percent`` hundredths.
     """
+    bound_batches(docs.sparkSession)
     scan = table_scan(docs, JOB)
+    scratch = Scratch(docs.sparkSession, JOB)
     order = count_order(scan, text, width)
     rows = scan.select(row_id().alias("row"), F.col(key).alias("key"), F.col(text).alias("text"))
-    marked = stored(
-        rows.select("row", "key", signatures(F.col("text"), order, width, percent).alias("s")).select("row", "key", "s.*"), JOB
-    )
+    marked = rows.select("row", "key", signatures(F.col("text"), order, width, percent).alias("s")).select("row", "key", "s.*")
+    marked = scratch.store(marked)
     filled = marked.where("n > 0")
-    classes = stored(filled.groupBy("set", "n", "grp").agg(F.min("row").alias("row")), JOB)
+    classes = scratch.store(filled.groupBy("set", "n", "grp").agg(F.min("row").alias("row")))
 
     def whole_sets(wanted: DataFrame) -> DataFrame:
         """(set, n, tokens) of the sets in ``wanted``, each read from one document."""
-        chosen = stored(classes.join(wanted.distinct(), "set", "left_semi").select("set", "n", "row"), JOB)
+        chosen = scratch.store(classes.join(wanted.distinct(), "set", "left_semi").select("set", "n", "row"))
         buckets = membership(chosen.select(bucket_of("row").alias("bucket")))
         texts = maybe_member(rows.select("row", "text"), buckets, "row").where("_maybe").join(chosen, "row")
-        return stored(texts.select("set", "n", full_sets(F.col("text"), order, width).alias("tokens")), JOB)
+        return scratch.store(texts.select("set", "n", full_sets(F.col("text"), order, width).alias("tokens")))
 
-    links = []
-    pairs = stored(first_pairs(filled, classes, percent), JOB)
+    links: list[DataFrame] = []
+    pairs = scratch.store(first_pairs(filled, classes, percent, scratch))
+    scratch.keep(marked, classes, pairs)
     while not pairs.isEmpty():
         buckets = membership(pairs.select(bucket_of("member").alias("bucket")))
         heads = maybe_member(filled.select("set", "n", "length", "head"), buckets, "set").where("_maybe")
         heads = heads.groupBy("set", "n", "length").agg(F.first("head").alias("head"))
         pivots = whole_sets(pairs.select(F.col("pivot").alias("set")))
-        judged = stored(tell_apart(pairs, heads, pivots, percent), JOB)
+        judged = scratch.store(tell_apart(pairs, heads, pivots, percent))
         alike = judged.where("not unlike").select("path", "member", "pivot")
         members = whole_sets(alike.select(F.col("member").alias("set")))
         close = pivots.join(alike.select(F.col("pivot").alias("set")).distinct(), "set", "left_semi")
-        compared = stored(compare(alike, members, close, percent), JOB)
-        links.append(compared.where("settled").select(F.col("member").alias("u"), F.col("pivot").alias("v")))
-        pairs = stored(next_pairs(compared, judged.where("unlike"), percent), JOB)
+        compared = scratch.store(compare(alike, members, close, percent))
+        scratch.keep(marked, classes, *links, judged, compared)
+        links.append(scratch.store(compared.where("settled").select(F.col("member").alias("u"), F.col("pivot").alias("v"))))
+        pairs = scratch.store(next_pairs(compared, judged.where("unlike"), percent, scratch))
+        scratch.keep(marked, classes, *links, pairs)
     members = marked.select("row", "key", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("set")).alias("set"))
+    members = scratch.store(members)
+    scratch.keep(members, *links)
     if links:
-        found = stored(connected_components(reduce(DataFrame.unionByName, links), JOB), JOB)
+        found = connected_components(reduce(DataFrame.unionByName, links), JOB)
         members = members.join(found.withColumnRenamed("node", "set"), "set", "left")
     else:
         members = members.withColumn("component", F.lit(None).cast("bigint"))

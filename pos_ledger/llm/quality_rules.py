@@ -82,11 +82,14 @@ def measurements(text: Column) -> Column:
 
 
 def ledger(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``docs`` with the struct ``quality``: the measurements and ``failed``, one bit per rule."""
+    """``docs`` with the struct ``quality``: the measurements and ``failed``, one bit per rule.
+
+    A column ``quality`` that the table already has is replaced.
+    """
     failed = F.lit(0).cast("bigint")
     for bit, rule in enumerate(RULES.values()):
         failed = failed + F.when(F.expr(rule), F.lit(1 << bit)).otherwise(F.lit(0))
-    judged = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("_doc"), measurements(docs[text]).alias("_m"))
+    judged = docs.select(F.struct(*(docs[f"`{c}`"] for c in docs.columns if c != "quality")).alias("_doc"), measurements(docs[text]).alias("_m"))
     judged = judged.select("_doc", "_m.*").withColumn("failed", failed)
     return judged.select("_doc.*", F.struct(*MEASURES, "failed").alias("quality"))
 

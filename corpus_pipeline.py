@@ -13,20 +13,26 @@ from pos_ledger.llm import best_fit, exact_dedup, frames, language_id, ngram_joi
 from pos_ledger.sources.workspace import stored
 
 
-def columns_of(docs: DataFrame) -> list:
-    return [F.col(f"`{c}`") for c in docs.columns]
+def rows_apart(docs: DataFrame) -> DataFrame:
+    """(row, text): each document as a struct, so that no name of its columns can clash with others."""
+    return docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), F.col("text"))
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that fail a quality rule of the current policy."""
-    return quality_rules.ledger(docs).where(quality_rules.passes("full-1")).select(*columns_of(docs))
+    return quality_rules.ledger(rows_apart(docs)).where(quality_rules.passes("full-1")).select("row.*")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents without letters, and those far from every language that the documents are labelled with."""
+    """Drop documents without letters, and those far from every language that the documents are labelled with.
+
+    Where no document has a language, nothing is far from any, and all with letters stay.
+    """
     centroids = language_id.train(docs, F.struct("doc_id", "text"))
-    found = docs.withColumn("_language", language_id.identify(F.col("text"), centroids))
-    return found.where("_language.near").select(*columns_of(docs))
+    if not centroids.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = rows_apart(docs).withColumn("language", language_id.identify(F.col("text"), centroids))
+    return found.where("language.near").select("row.*")
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

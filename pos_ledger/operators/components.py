@@ -13,33 +13,39 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pos_ledger.sources.workspace import stored
+from pos_ledger.sources.workspace import Scratch, stored
 
 
-def pull(edges: DataFrame, job: str) -> DataFrame:
+def pull(edges: DataFrame, scratch: Scratch) -> DataFrame:
     """Add to each edge (u, v) the smallest ``v`` of its ``u``."""
-    least = stored(edges.groupBy("u").agg(F.min("v").alias("m")), job)
+    least = scratch.store(edges.groupBy("u").agg(F.min("v").alias("m")))
     return edges.join(least, "u")
 
 
 def connected_components(edges: DataFrame, job: str = "components") -> DataFrame:
     """(node, component) for every node of the undirected edges (u, v); a component is named by its smallest node."""
-    edges = stored(edges.where("u <> v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct(), job)
+    scratch = Scratch(edges.sparkSession, job)
+    edges = edges.where("u <> v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
+    edges = scratch.store(edges.distinct())
     seen = None
     while True:
         # Smaller neighbours: each node and its smaller neighbours go to the smallest of them.
-        small = pull(edges, job)
+        small = pull(edges, scratch)
         small = small.select(F.explode(F.array(F.struct("u", "m"), F.struct(F.col("v").alias("u"), "m"))).alias("e"))
-        small = stored(small.select("e.u", F.col("e.m").alias("v")).where("u <> v").distinct(), job)
+        small = scratch.store(small.select("e.u", F.col("e.m").alias("v")).where("u <> v").distinct())
         # All neighbours: the larger ones go to the smallest.
-        both = stored(small.unionByName(small.select(F.col("v").alias("u"), F.col("u").alias("v"))), job)
-        large = pull(both, job).where("v > u").select(F.col("v").alias("u"), F.least("u", "m").alias("v"))
-        edges = stored(large.where("u <> v").distinct(), job)
+        both = scratch.store(small.unionByName(small.select(F.col("v").alias("u"), F.col("u").alias("v"))))
+        large = pull(both, scratch).where("v > u").select(F.col("v").alias("u"), F.least("u", "m").alias("v"))
+        edges = scratch.store(large.where("u <> v").distinct())
+        scratch.keep(edges)
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
         if now == seen:
             break
         seen = now
     roots = edges.select(F.col("v").alias("node")).distinct()
-    return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(
+    found = edges.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(
         roots.select("node", F.col("node").alias("component"))
     )
+    found = stored(found, job)
+    scratch.keep()
+    return found

@@ -49,6 +49,30 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+class Scratch:
+    """Intermediate tables of one run, removed by it as soon as later ones have replaced them."""
+
+    def __init__(self, spark: SparkSession, job: str):
+        self.spark, self.root, self.made = spark, new_run_folder(spark, job), {}
+
+    def store(self, df: DataFrame) -> DataFrame:
+        """Write ``df`` and read it back, as :func:`stored` does."""
+        path = f"{self.root}/{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        table = self.spark.read.parquet(path)
+        self.made[path] = table
+        return table
+
+    def keep(self, *tables: DataFrame) -> None:
+        """Remove all tables made so far but these. Nothing that is still to be computed may read the others."""
+        jvm = self.spark._jvm
+        for path, table in list(self.made.items()):
+            if not any(table is kept for kept in tables):
+                folder = jvm.org.apache.hadoop.fs.Path(path)
+                folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)
+                del self.made[path]
+
+
 def log_frame(spark: SparkSession, rows: list[tuple], schema: T.StructType) -> DataFrame:
     """A few log rows as a DataFrame; Arrow spares the Python worker that a list of rows takes."""
     names = schema.names

@@ -18,12 +18,14 @@ from pyspark.sql import functions as F
 from pos_ledger.operators import (
     agents as agent_views,
     audit_log,
+    briefs,
     classify as classify_ops,
     commission,
     customers as customer_views,
     dimension_checks,
     enrich as enrich_ops,
     fact_audit,
+    floats,
     history,
     landing_reports,
     liquidity,
@@ -236,6 +238,43 @@ def agent_activation_cohorts(spark: SparkSession, root: str) -> DataFrame:
     return agent_views.agent_activation_cohorts(wh.agents, wh.fact)
 
 
+def agent_tier_review(spark: SparkSession, root: str) -> DataFrame:
+    """Parameters: first_date 2026-03-01, last_date 2026-05-31."""
+    wh = _wh(spark, root)
+    return agent_views.agent_tier_review(wh.fact, wh.agents, dt.date(2026, 3, 1), dt.date(2026, 5, 31))
+
+
+def agent_float_shortfall(spark: SparkSession, root: str) -> DataFrame:
+    """Days on which an agent's payouts exceeded its cash taken in and its opening float."""
+    wh = _wh(spark, root)
+    return floats.agent_float_shortfall(wh.fact, wh.floats)
+
+
+def cash_transfer_plan(spark: SparkSession, root: str) -> DataFrame:
+    """Per day: cash that agents of a state can give each other, and what must be delivered."""
+    wh = _wh(spark, root)
+    return floats.cash_transfer_plan(wh.fact, wh.floats, wh.agents, wh.geography)
+
+
+def opening_float_review(spark: SparkSession, root: str) -> DataFrame:
+    """The opening float that each agent needs at its worst moment, against the one it has."""
+    wh = _wh(spark, root)
+    return floats.opening_float_review(wh.fact, wh.floats)
+
+
+def regional_operations_brief(spark: SparkSession, root: str) -> DataFrame:
+    """The operations managers' brief per region. Parameter: as_of 2026-06-07."""
+    wh = _wh(spark, root)
+    coverage, risk = regional_coverage(spark, root), terminal_risk(spark, root)
+    return briefs.regional_operations_brief(wh.fact, wh.agents, wh.geography, coverage, risk, DORMANCY_AS_OF)
+
+
+def network_risk_brief(spark: SparkSession, root: str) -> DataFrame:
+    """The risk officers' brief per terminal."""
+    wh = _wh(spark, root)
+    return briefs.network_risk_brief(wh.fact, wh.agents, terminal_risk(spark, root))
+
+
 # ---- customers ------------------------------------------------------------
 
 

@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pos_ledger.operators import agents, commission, customers, enrich, landing_reports, liquidity
+from pos_ledger.operators import agents, briefs, commission, customers, enrich, landing_reports, liquidity
 from pos_ledger.operators.parse import parse_landing
 from pos_ledger.plans.daily_load import classify_batch
 from pos_ledger.sources.tables import Dimensions
@@ -47,6 +47,11 @@ def business_views(
         views["v_terminal_risk"] = landing_reports.terminal_risk(classify_batch(landing, dims))
         attempts = enrich.with_agent(parse_landing(landing), dims.agents)
         views["v_regional_coverage"] = landing_reports.regional_coverage(attempts, dims.agents, dims.geography)
+        risk, coverage = views["v_terminal_risk"], views["v_regional_coverage"]
+        views["v_network_risk_brief"] = briefs.network_risk_brief(fact, dims.agents, risk)
+        if as_of is not None:
+            brief = briefs.regional_operations_brief(fact, dims.agents, dims.geography, coverage, risk, as_of)
+            views["v_regional_operations_brief"] = brief
     return views
 
 

@@ -16,6 +16,7 @@ TABLES = (
     "dim_geography",
     "dim_txn_types",
     "agent_snapshots",
+    "agent_floats",
     "fact_txn",
     "audit_events",
 )

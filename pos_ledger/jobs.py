@@ -436,12 +436,12 @@ def _layout(spark: SparkSession, job: str):
     return TableLayout(new_run_folder(spark, job))
 
 
-def copy_touched_dates(wh: Warehouse, layout) -> list[dt.date]:
+def copy_touched_dates(wh: Warehouse, layout, also: tuple[dt.date, ...] = ()) -> list[dt.date]:
     """Store those dates of the fact that the landing can touch, ready to be written to; returns them."""
     from pos_ledger.sources import sinks
 
     created = parse_landing(wh.landing).select(F.to_date("created_at").alias("created"))
-    dates = sinks.partition_values(created, "created")
+    dates = sorted({*sinks.partition_values(created, "created"), *also})
     sinks.write_fact(wh.fact.where(F.col("transaction_date").isin(dates)), layout.fact, dynamic=False)
     return dates
 
@@ -701,6 +701,49 @@ def refresh_views(spark: SparkSession, root: str) -> DataFrame:
     return view_catalog(spark, names)
 
 
+def commission_settlement_run(spark: SparkSession, root: str) -> DataFrame:
+    """Settle commissions, correct the fact (repeated rows and all landing dates), and settle the difference, twice."""
+    from pos_ledger.operators.repair import repair_repeated_rows
+    from pos_ledger.operators.settlement import read_payments, settle
+    from pos_ledger.plans.daily_load import run_batch
+    from pos_ledger.sources import sinks
+
+    wh = _wh(spark, root)
+    layout = _layout(spark, "commission_settlement_run")
+    payments = f"{layout.root}/commission_payments"
+    settle(spark, commission.monthly_commission_statement(wh.fact), payments, "as_loaded")
+    repeated = sinks.partition_values(fact_audit.fact_repeat_audit(wh.fact), "transaction_date")
+    dates = copy_touched_dates(wh, layout, also=tuple(repeated))
+    repair_repeated_rows(spark, layout.fact, layout.audit, "repair")
+    run_batch(spark, wh.landing, wh.dims, layout, register=False)
+    corrected = commission.monthly_commission_statement(with_untouched_dates(wh, layout, dates))
+    for run in ("corrected", "corrected_again"):
+        settle(spark, corrected, payments, run)
+    return read_payments(spark, payments).where("run_id like 'corrected%'").drop("run_id")
+
+
+def lost_business_after_failures(spark: SparkSession, root: str) -> DataFrame:
+    """Parameter: hours 24."""
+    from pos_ledger.operators.lost_business import lost_business_after_failures as lost
+
+    wh = _wh(spark, root)
+    once = parse_landing(wh.landing.distinct(), keep_raw=True)
+    return lost(classify_ops.classify(once, wh.agents, wh.txn_types))
+
+
+def table_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Type, fill, distinct values and range of every column of the nine banking tables."""
+    from pos_ledger.operators.catalog import table_catalog as catalog
+    from pos_ledger.sources import tables
+
+    wh = _wh(spark, root)
+    names = (
+        tables.LANDING, tables.FACT, tables.AGENTS, tables.GEOGRAPHY, tables.CUSTOMERS,
+        tables.TXN_TYPES, tables.SNAPSHOTS, tables.FLOATS, tables.AUDIT,
+    )
+    return catalog({name: wh.table(name) for name in names})
+
+
 # ---- graph and models -----------------------------------------------------
 
 

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pos_ledger import jobs
-from pos_ledger.operators import customers, enrich, lifecycle, mart, reconciliation, repair, risk
+from pos_ledger.operators import catalog, customers, enrich, lifecycle, lost_business, mart, reconciliation, repair, risk, settlement
 from pos_ledger.plans import daily_load as load_plans
 from pos_ledger.sources import dimensions as dimension_io
 from tests.compare import assert_same, duck_views, spark_rows
@@ -21,6 +21,8 @@ CASES = {
     "expire_landing": (jobs.expire_landing, lifecycle.EXPIRE_LANDING_SQL),
     "publish_agent_snapshot": (jobs.publish_agent_snapshot, dimension_io.PUBLISH_AGENT_SNAPSHOT_SQL),
     "load_dimensions": (jobs.load_dimensions, dimension_io.LOAD_DIMENSIONS_SQL),
+    "commission_settlement_run": (jobs.commission_settlement_run, settlement.COMMISSION_SETTLEMENT_SQL),
+    "lost_business_after_failures": (jobs.lost_business_after_failures, lost_business.LOST_BUSINESS_SQL),
     "update_daily_terminal_mart": (jobs.update_daily_terminal_mart, mart.DAILY_TERMINAL_MART_SQL.format(fact=load_plans.DAILY_LOAD_SQL)),
     "reconcile_landing_with_fact": (
         jobs.reconcile_landing_with_fact,
@@ -104,3 +106,17 @@ def test_export_landing_files_round_trip(spark, odd, scratch_dir):
     per_day = second.groupBy("logical_date").agg(F.sum("rows").alias("n"))
     want = wh.landing.groupBy("logical_date").agg(F.count(F.lit(1)).alias("n"))
     assert spark_rows(per_day) == spark_rows(want)
+
+
+def test_catalog_describes_every_column(spark, odd):
+    found = catalog.with_notes(jobs.table_catalog(spark, odd)).collect()
+    con = duck_views(odd)
+    for r in found:
+        text = f"strftime({{}}({r.column_name}), '%Y-%m-%d %H:%M:%S')" if r.data_type.startswith("timestamp") else f"{{}}({r.column_name})::VARCHAR"
+        want = con.execute(
+            f"SELECT count(*), count(*) - count({r.column_name}), count(DISTINCT {r.column_name}), {text.format('min')}, {text.format('max')}"
+            f" FROM {r.table_name}"
+        ).fetchall()[0]
+        assert (r.row_count, r.null_count, r.distinct_values, r.min_value, r.max_value) == want, r.column_name
+        assert r.description and r.tags
+    assert len(found) == sum(len(spark.read.parquet(f"{odd}/{t}.parquet").columns) for t in {r.table_name for r in found})

@@ -43,9 +43,9 @@ IDENTITY_TERMS = tuple(
 )
 
 #: At most about this many labelled texts are read for training.
-TRAINING_TEXTS = 6_000
+TRAINING_TEXTS = 12_000
 #: Features kept, and the texts that must have one.
-FEATURES = 2_048
+FEATURES = 4_096
 LEAST_TEXTS = 5
 PREFIXES = (4, 6)
 

@@ -13,6 +13,10 @@ size are one group there. The join never lists all pairs of a busy shingle:
    nobody meets. (Partners smaller than the pivot may do with its shingles
    alone; the few close enough for that meet again without it.)
 
+Most documents have no partner, and they go before anything meets: two sets
+that link have many of their rarest shingles in common, not just one, so a
+document stays only if enough of its own are also among the rarest of others.
+
 Only documents of comparable size meet, since the others cannot link, and a
 member leaves a place where it has seen too many rarer shingles of its own to
 link with even the smallest other. A member
@@ -106,7 +110,18 @@ def digest(values: np.ndarray) -> int:
     return int.from_bytes(hashlib.blake2b(values.tobytes(), digest_size=8).digest(), "little", signed=True)
 
 
-SIGNATURE = dict.fromkeys(("n", "band", "length", "shorter", "set", "grp"), "bigint") | {"head": "array<bigint>"}
+def prefix_length(n: int, percent: int) -> int:
+    """So many of the rarest shingles of a set hold one that any linked set has too."""
+    return n + (-percent * n // 100) + 1 if n else 0
+
+
+def in_common(n: int, percent: int) -> int:
+    """So many common shingles lie among the first ``prefix_length + in_common - 1`` of both sets, if both have ``n`` and link."""
+    length = prefix_length(n, percent)
+    return min(1 + length // 2, n - length + 1)
+
+
+SIGNATURE = dict.fromkeys(("n", "band", "length", "shorter", "seen", "due", "set", "grp"), "bigint") | {"head": "array<bigint>"}
 
 
 def signatures(text: Column, order: Order, width: int, percent: int) -> Column:
@@ -115,7 +130,8 @@ def signatures(text: Column, order: Order, width: int, percent: int) -> Column:
     The first ``length`` of ``head`` are the prefix, the first ``shorter`` of
     them suffice to meet a larger partner. ``grp`` stands for all sets with
     this prefix and size. Sets that can link are in the same band of sizes or
-    in neighbouring ones.
+    in neighbouring ones. Of the first ``seen`` of ``head``, a linked set has at
+    least ``due`` among its own.
     """
     band_width = math.log(100 / percent) * 1.0001 if percent < 100 else 1e-9
 
@@ -124,11 +140,13 @@ def signatures(text: Column, order: Order, width: int, percent: int) -> Column:
         for value in texts.cast(pa.large_binary()):
             made = order.sorted_set(value.as_py() or b"", width)
             n = len(made)
-            length = n + (-percent * n // 100) + 1 if n else 0
+            length = prefix_length(n, percent)
+            # The smallest partner has the fewest in common.
+            seen, due = length - 1 + in_common(n, percent), in_common(-(-percent * n // 100), percent)
             shorter = n + (-2 * percent * n // (100 + percent)) + 1 if n else 0
             band = int(math.log(n) / band_width) if n else 0
             group = digest(np.append(made[:length], np.uint64(n)))
-            values = (n, band, length, shorter, digest(np.sort(made)), group, made[: 2 * length].view(np.int64))
+            values = (n, band, length, shorter, seen, due, digest(np.sort(made)), group, made[: 2 * length].view(np.int64))
             for column, value in zip(columns, values, strict=True):
                 column.append(value)
         kinds = [pa.list_(pa.int64()) if name == "head" else pa.int64() for name in SIGNATURE]
@@ -172,6 +190,16 @@ def meeting(rows: DataFrame, *key: str) -> DataFrame:
     )
 
 
+def with_company(filled: DataFrame, scratch: Scratch) -> DataFrame:
+    """The column ``set`` of the sets that share enough of their rarest shingles with others to link with one."""
+    sets = filled.groupBy("set", "due").agg(F.first(F.slice("head", F.lit(1), F.col("seen").cast("int"))).alias("head"))
+    rows = sets.select("set", "due", F.explode("head").alias("token"))
+    shared = scratch.store(rows.groupBy("token").count().where("count > 1").select("token"))
+    buckets = scratch.store(membership(shared.select(bucket_of("token").alias("bucket"))))
+    rows = maybe_member(rows, buckets, "token").where("_maybe").select("set", "due", "token").join(shared, "token")
+    return scratch.store(rows.groupBy("set", "due").count().where("count >= due").select("set"))
+
+
 def first_pairs(marked: DataFrame, classes: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
     """(path, member, pivot) of different sets whose groups share a key, or are one group."""
     part = F.col("part")
@@ -288,7 +316,10 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
     marked = rows.select("row", "key", signatures(F.col("text"), order, width, percent).alias("s")).select("row", "key", "s.*")
     marked = scratch.store(marked)
     filled = marked.where("n > 0")
+    filled = scratch.store(filled.join(with_company(filled, scratch), "set", "left_semi"))
     classes = scratch.store(filled.groupBy("set", "n", "grp").agg(F.min("row").alias("row")))
+    members = scratch.store(marked.select("row", "key", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("set")).alias("set")))
+    scratch.keep(members, filled, classes)
 
     def whole_sets(wanted: DataFrame) -> DataFrame:
         """(set, n, tokens) of the sets in ``wanted``, each read from one document."""
@@ -299,7 +330,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
 
     links: list[DataFrame] = []
     pairs = scratch.store(first_pairs(filled, classes, percent, scratch))
-    scratch.keep(marked, classes, pairs)
+    scratch.keep(members, filled, classes, pairs)
     while not pairs.isEmpty():
         buckets = membership(pairs.select(bucket_of("member").alias("bucket")))
         heads = maybe_member(filled.select("set", "n", "length", "head"), buckets, "set").where("_maybe")
@@ -307,15 +338,13 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
         pivots = whole_sets(pairs.select(F.col("pivot").alias("set")))
         judged = scratch.store(tell_apart(pairs, heads, pivots, percent))
         alike = judged.where("not unlike").select("path", "member", "pivot")
-        members = whole_sets(alike.select(F.col("member").alias("set")))
+        others = whole_sets(alike.select(F.col("member").alias("set")))
         close = pivots.join(alike.select(F.col("pivot").alias("set")).distinct(), "set", "left_semi")
-        compared = scratch.store(compare(alike, members, close, percent))
-        scratch.keep(marked, classes, *links, judged, compared)
+        compared = scratch.store(compare(alike, others, close, percent))
+        scratch.keep(members, filled, classes, *links, judged, compared)
         links.append(scratch.store(compared.where("settled").select(F.col("member").alias("u"), F.col("pivot").alias("v"))))
         pairs = scratch.store(next_pairs(compared, judged.where("unlike"), percent, scratch))
-        scratch.keep(marked, classes, *links, pairs)
-    members = marked.select("row", "key", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("set")).alias("set"))
-    members = scratch.store(members)
+        scratch.keep(members, filled, classes, *links, pairs)
     scratch.keep(members, *links)
     if links:
         found = connected_components(reduce(DataFrame.unionByName, links), JOB)

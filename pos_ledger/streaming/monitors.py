@@ -20,6 +20,7 @@ Two streams, decoupled by a table:
 from __future__ import annotations
 
 import datetime as dt
+import time
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,25 +75,30 @@ def _days_in(spark: SparkSession, path: str) -> list[dt.date]:
     return [dt.date.fromisoformat(v) for v in partition_dirs(spark, path, "logical_date")]
 
 
-def release(rows: DataFrame, layout: TableLayout, day: dt.date) -> None:
-    """Write a day's rows where no monitor looks, then let them appear by renaming their folder."""
+def release(rows: DataFrame, layout: TableLayout, *days: dt.date) -> None:
+    """Write the rows of whole days where no monitor looks, then let the days appear in this order by renaming their folders.
+
+    All days are written at once. Their files get the time of their release, as
+    the monitors read them by age.
+    """
     spark = rows.sparkSession
-    written = f"{classified_path(layout)}/_closing/logical_date={day}"
-    rows.drop("logical_date").write.mode("overwrite").parquet(written)
-    fs, folder = hadoop_fs(spark, written)
-    if not fs.rename(folder, hadoop_fs(spark, f"{classified_path(layout)}/logical_date={day}")[1]):
-        raise OSError(f"the classified rows of {day} could not be released")
+    closing = f"{classified_path(layout)}/_closing"
+    rows.write.mode("overwrite").options(**sinks.DYNAMIC).partitionBy("logical_date").parquet(closing)
+    released = 0
+    for day in days:
+        fs, folder = hadoop_fs(spark, f"{closing}/logical_date={day}")
+        released = max(released + 1, int(time.time() * 1000))
+        for file in fs.listStatus(folder):
+            fs.setTimes(file.getPath(), released, -1)
+        if not fs.rename(folder, hadoop_fs(spark, f"{classified_path(layout)}/logical_date={day}")[1]):
+            raise OSError(f"the classified rows of {day} could not be released")
 
 
 def close(spark: SparkSession, dims: Dimensions, layout: TableLayout, days: list[dt.date]) -> None:
     """Classify each given day as a whole and release its rows, unless that has been done."""
     days = sorted(set(days) - set(_days_in(spark, classified_path(layout))))
-    if not days:
-        return
-    classified = classify_batch(received_days(spark, layout, days), dims).select(*CLASSIFIED_COLUMNS).persist()
-    for day in days:
-        release(classified.where(F.col("logical_date") == day), layout, day)
-    classified.unpersist()
+    if days:
+        release(classify_batch(received_days(spark, layout, days), dims).select(*CLASSIFIED_COLUMNS), layout, *days)
 
 
 def close_days_batch(spark: SparkSession, dims: Dimensions, layout: TableLayout, batch: DataFrame) -> None:
@@ -120,7 +126,7 @@ def end_delivery(spark: SparkSession, layout: TableLayout) -> None:
     if days:
         day = max(days) + dt.timedelta(days=4)
         row = {"created_at": dt.datetime.combine(day, dt.time()), "terminal_id": "", "outcome": END_OF_DELIVERY, "reasons": []}
-        rows = [tuple(row.get(c) for c in CLASSIFIED_COLUMNS)]
+        rows = [tuple({**row, "logical_date": day}.get(c) for c in CLASSIFIED_COLUMNS)]
         release(spark.createDataFrame(rows, CLASSIFIED_SCHEMA), layout, day)
 
 

@@ -163,6 +163,20 @@ def test_no_row_is_lost_however_many_files_a_day_has(spark, sf0001, scratch_dir)
         assert counted["terminal_failure_windows"].agg(F.sum("attempts")).first()[0] == attempts
 
 
+def test_days_closed_together_are_written_at_once_and_appear_in_order(spark, sf0001, scratch_dir):
+    wh = Warehouse(spark, sf0001)
+    layout = TableLayout(scratch_dir)
+    monitors.store_received(wh.landing.where("logical_date < '2026-06-13'"), layout)
+    monitors.drain(spark, wh.dims, layout)
+    # Spark names the files of one write alike: part-<task>-<write>.
+    names = [path.rsplit("/part-", 1)[1] for path in list_files(spark, f"{monitors.classified_path(layout)}/*/part-*")]
+    assert len({name.split("-", 1)[1].split(".")[0] for name in names}) == 1
+    files = spark.read.schema(monitors.CLASSIFIED_SCHEMA).parquet(monitors.classified_path(layout))
+    files = files.select("logical_date", "_metadata.file_modification_time").distinct().orderBy("logical_date").collect()
+    times = [released for _, released in files]
+    assert len(times) == 12 and times == sorted(set(times))
+
+
 def test_alerts_come_as_hours_close(spark, scratch_dir):
     """Made-up attempts: a terminal fails every morning, and one clock runs years ahead."""
     layout = TableLayout(scratch_dir)

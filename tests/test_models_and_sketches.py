@@ -8,7 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from pos_ledger import jobs
-from pos_ledger.operators import risk, rings, sketches
+from pos_ledger.operators import classify, risk, rings, sketches
+from pos_ledger.sources.tables import Warehouse
+from tests.compare import spark_rows
 
 
 def _fact_pandas(root):
@@ -144,6 +146,13 @@ def test_failure_prediction_learns_a_persistent_pattern(spark):
     assert all(0.0 <= r["probability"] <= 1.0 for r in pred)
 
 
+def test_failures_are_counted_without_looking_for_duplicates(spark, sf0001):
+    classified = jobs.classified_landing(Warehouse(spark, sf0001))
+    features = risk.terminal_day_features(classify.failures_only(classified), 0.35)
+    assert "row_number" not in features._jdf.queryExecution().optimizedPlan().toString()
+    assert spark_rows(features) == spark_rows(risk.terminal_day_features(classified, 0.35))
+
+
 def test_forecast_one_row_per_state(spark, sf001):
     out = jobs.payout_forecast_by_state(spark, sf001)
     pdf = out.toPandas()

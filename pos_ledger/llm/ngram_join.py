@@ -57,7 +57,7 @@ JOB = "ngram_join"
 #: Rank of members that need not meet each other.
 FAR = 1 << 30
 #: Up to so many members of a place are compared with each other, more with a pivot.
-FEW = 50
+FEW = 500
 #: Buckets of the tables of counts: shingles, then words.
 SHINGLE_BUCKETS, WORD_BUCKETS = 1 << 18, 1 << 14
 

@@ -22,26 +22,30 @@ def pull(edges: DataFrame, scratch: Scratch) -> DataFrame:
     return edges.join(least, "u")
 
 
+def stars_only(edges: DataFrame) -> bool:
+    """Whether each node has one smaller neighbour or only larger ones, so that nothing is left to pull."""
+    ends = F.explode(F.array(F.struct(F.col("u").alias("node"), F.lit(1).alias("up")), F.struct(F.col("v").alias("node"), F.lit(0).alias("up"))))
+    nodes = edges.select(ends.alias("e")).groupBy("e.node").agg(F.sum("e.up").alias("ups"), F.count("*").alias("ends"))
+    return nodes.where("ups > 0 and ends > 1").isEmpty()
+
+
 def connected_components(edges: DataFrame, job: str = "components") -> DataFrame:
     """(node, component) for every node of the undirected edges (u, v); a component is named by its smallest node."""
     scratch = Scratch(edges.sparkSession, job)
     edges = edges.where("u <> v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
     edges = scratch.store(edges.distinct())
-    seen = None
     while True:
         # Smaller neighbours: each node and its smaller neighbours go to the smallest of them.
         small = pull(edges, scratch)
         small = small.select(F.explode(F.array(F.struct("u", "m"), F.struct(F.col("v").alias("u"), "m"))).alias("e"))
         small = scratch.store(small.select("e.u", F.col("e.m").alias("v")).where("u <> v").distinct())
         # All neighbours: the larger ones go to the smallest.
-        both = scratch.store(small.unionByName(small.select(F.col("v").alias("u"), F.col("u").alias("v"))))
+        both = small.unionByName(small.select(F.col("v").alias("u"), F.col("u").alias("v")))
         large = pull(both, scratch).where("v > u").select(F.col("v").alias("u"), F.least("u", "m").alias("v"))
         edges = scratch.store(large.where("u <> v").distinct())
         scratch.keep(edges)
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if now == seen:
+        if stars_only(edges):
             break
-        seen = now
     roots = edges.select(F.col("v").alias("node")).distinct()
     found = edges.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(
         roots.select("node", F.col("node").alias("component"))

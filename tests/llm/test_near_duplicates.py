@@ -55,3 +55,16 @@ def test_components_of_families_equal_all_pairs(spark, monkeypatch, few):
     if few == 50:
         # Where few share a passage, they are all compared at once.
         assert len(rounds) == 1
+
+
+def test_near_copies_of_a_text_are_not_compared_with_each_other(spark, monkeypatch):
+    """Each of 40 made-up copies has one word of its own; a leader connects them, so that no pairs are left to list."""
+    words = [f"w{i}" for i in range(150)]
+    rows = [(i, " ".join([*words[: 3 * i], f"new{i}", *words[3 * i + 1 :]])) for i in range(40)]
+    docs = stored(spark.createDataFrame(rows, "doc_id bigint, text string"), "test")
+    listed = []
+    judge = ngram_join.tell_apart
+    monkeypatch.setattr(ngram_join, "tell_apart", lambda pairs, *rest: listed.append(pairs.count()) or judge(pairs, *rest))
+    got = ngram_join.name_components(ngram_join.near_duplicates(docs, width=4, percent=PERCENT)).collect()
+    assert {r.component_id for r in got} == {0} and len(got) == 40
+    assert sum(listed) < len(rows)

@@ -25,7 +25,7 @@ import time
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from pos_ledger.functions.expressions import COMMISSION_RATE
 from pos_ledger.operators.classify import ACCEPTED, NOT_SUCCESSFUL
@@ -162,27 +162,30 @@ def upsert(batch: DataFrame, path: str, keys: list[str], partition_by: str | Non
     """Replace the rows of ``path`` whose keys appear in ``batch`` (NULL keys match NULL).
 
     With ``partition_by`` the result table is partitioned on that column and
-    only the partitions the batch touches are read and rewritten, so a
-    micro-batch costs what it changes, not the size of the whole result.
+    only the partitions the batch touches are read and rewritten, each as one
+    file, so a micro-batch costs what it changes, not the size of the whole
+    result. ``batch`` is read more than once, so callers persist it.
     """
     spark = batch.sparkSession
-    ensure_checkpoint_dir(spark)
-    fresh = batch.checkpoint()
-    touched = sinks.partition_values(fresh, partition_by) if partition_by else None
+    touched = sinks.partition_values(batch, partition_by) if partition_by else None
     if partition_by and not touched:
         return
+    merged = batch
     if path_exists(spark, path):
-        existing = spark.read.schema(fresh.schema).parquet(path)
+        existing = spark.read.schema(batch.schema).parquet(path)
         if partition_by:
             existing = existing.where(F.col(partition_by).isin(touched))
-        cond = [existing[k].eqNullSafe(fresh[k]) for k in keys]
-        merged = existing.join(fresh, cond, "left_anti").unionByName(fresh).checkpoint()
-    else:
-        merged = fresh
-    writer = merged.repartition(max(1, spark.sparkContext.defaultParallelism)).write.mode("overwrite")
+        cond = [existing[k].eqNullSafe(batch[k]) for k in keys]
+        merged = existing.join(batch, cond, "left_anti").unionByName(batch)
+    tasks = spark.sparkContext.defaultParallelism
     if partition_by:
-        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(partition_by)
-    writer.parquet(path)
+        # Spark swaps partitions only when all new files are written, so the old ones can be read until then.
+        merged.repartition(min(tasks, len(touched)), partition_by).write.mode("overwrite").options(**sinks.DYNAMIC).partitionBy(
+            partition_by
+        ).parquet(path)
+    else:
+        ensure_checkpoint_dir(spark)
+        merged.coalesce(tasks).checkpoint().write.mode("overwrite").parquet(path)
 
 
 def event_time(col: str = "created_at") -> Column:
@@ -286,6 +289,21 @@ MONITORS = {
 }
 
 
+def _start(spark: SparkSession, writer: DataStreamWriter, available_now: bool) -> StreamingQuery:
+    """Start a monitor whose state has as many partitions as the cluster has cores.
+
+    Every micro-batch opens and commits each of them, however little changes. A
+    restarted monitor keeps the number it began with.
+    """
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 def start_monitor(
     spark: SparkSession,
     layout: TableLayout,
@@ -300,14 +318,19 @@ def start_monitor(
     aggregated = build(classified_stream(spark, layout, max_files_per_trigger))
     if partition_by == "window_date":
         aggregated = aggregated.withColumn("window_date", F.to_date("window_start"))
+
+    def store(batch: DataFrame, epoch: int) -> None:
+        batch = batch.persist()
+        upsert(batch, result_path, keys, partition_by)
+        batch.unpersist()
+
     writer = (
         aggregated.writeStream.outputMode("update")
-        .foreachBatch(lambda df, epoch: upsert(df, result_path, keys, partition_by))
+        .foreachBatch(store)
         .option("checkpointLocation", checkpoint)
         .queryName(f"monitor_{name}")
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return _start(spark, writer, available_now)
 
 
 def start_failure_alerts(
@@ -339,8 +362,7 @@ def start_failure_alerts(
         batch.unpersist()
 
     writer = closed.writeStream.outputMode("append").foreachBatch(judge).option("checkpointLocation", checkpoint).queryName("failure_alerts")
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return _start(spark, writer, available_now)
 
 
 def read_alerts(spark: SparkSession, result_path: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pos_ledger.operators import audit_log, lifecycle, sketches
 from pos_ledger.plans import daily_load
 from pos_ledger.sources import sinks
-from pos_ledger.sources.landing_files import list_files, read_landing, write_landing
+from pos_ledger.sources.landing_files import list_dirs, list_files, read_landing, write_landing
 from pos_ledger.sources.tables import Warehouse
 from pos_ledger.sources.workspace import TableLayout
 from pos_ledger.streaming import monitors
@@ -177,6 +177,25 @@ def test_days_closed_together_are_written_at_once_and_appear_in_order(spark, sf0
     assert len(times) == 12 and times == sorted(set(times))
 
 
+def test_a_micro_batch_costs_what_it_changes(spark, sf0001, scratch_dir):
+    """State has a partition for each core, whatever shuffles have, and each date touched is written as one file."""
+    wh = Warehouse(spark, sf0001)
+    layout = TableLayout(scratch_dir)
+    monitors.store_received(wh.landing.where("logical_date < '2026-06-05'"), layout)
+    monitors.drain(spark, wh.dims, layout)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "23")
+    try:
+        result, checkpoint = f"{scratch_dir}/result", f"{scratch_dir}/checkpoint"
+        monitors.start_monitor(spark, layout, "hourly_liquidity", checkpoint, result).awaitTermination()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "23"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert len(list_dirs(spark, f"{checkpoint}/state/0/[0-9]*")) == spark.sparkContext.defaultParallelism
+    dates = list_dirs(spark, f"{result}/window_date=*")
+    assert dates and len(list_files(spark, f"{result}/window_date=*/part-*")) == len(dates)
+
+
 def test_alerts_come_as_hours_close(spark, scratch_dir):
     """Made-up attempts: a terminal fails every morning, and one clock runs years ahead."""
     layout = TableLayout(scratch_dir)

@@ -50,7 +50,7 @@ def _partition_dir(path: str, column: str, value) -> str:
 
 
 def clear_partitions(spark: SparkSession, path: str, column: str, values, schema: T.StructType) -> None:
-    """Replace each listed partition of ``path`` with an empty one.
+    """Replace each listed partition of ``path`` with an empty one; there is nothing to do for those that don't exist.
 
     Each partition is a static overwrite with no rows; they are submitted
     concurrently, as they are independent metadata-sized jobs.
@@ -61,7 +61,7 @@ def clear_partitions(spark: SparkSession, path: str, column: str, values, schema
     def clear(value):
         empty.write.mode("overwrite").parquet(_partition_dir(path, column, value))
 
-    values = list(values)
+    values = [v for v in values if path_exists(spark, _partition_dir(path, column, v))]
     if not values:
         return
     with ThreadPoolExecutor(max_workers=min(4, len(values))) as pool:
